@@ -23,13 +23,15 @@ DEFAULTS = {
 }
 
 
-def get_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "vulnframe") -> SparkSession:
+def get_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "vulnframe", driver_memory: str = "16g"
+) -> SparkSession:
     """Session for local runs and tests. On a cluster pass the cluster's own session
     to the library instead; every function takes the session as an argument."""
     b = SparkSession.builder.master(master).appName(app)
     for k, v in DEFAULTS.items():
         b = b.config(k, v)
-    b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions)).config("spark.driver.memory", driver_memory)
     spark = b.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
