@@ -109,7 +109,7 @@ def english_tokens(records: DataFrame) -> DataFrame:
     return r.select("cve_id", token_list(lower_text()).alias("tokens"))
 
 
-def tfidf_terms(tokens: DataFrame, max_terms: int = 1000, min_df: int = 1) -> DataFrame:
+def tfidf_terms(tokens: DataFrame, max_terms: int = 5000, min_df: int = 1) -> DataFrame:
     """Vocabulary of the ``max_terms`` terms with the highest document frequency
     (ties by term), indexed alphabetically, with the smoothed inverse document
     frequency idf = ln((1 + n) / (1 + df)) + 1.
