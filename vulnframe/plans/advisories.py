@@ -123,3 +123,90 @@ def current_records(spark: SparkSession, data_dir: str) -> DataFrame:
     merge job into a fresh table of this run and reads the result back."""
     path = current_records_job(spark, data_dir, table=work_dir(spark, "current_records"))
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their own
+# names) that states what the queries above return; the tests compare them.
+
+TRIM_ID_SQL = "upper(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"
+
+CLASSIFIED_RECORDS_SQL = f"""
+WITH kev AS (
+  SELECT DISTINCT {TRIM_ID_SQL.format(c='cve_id')} AS id FROM known_exploited
+  WHERE cve_id IS NOT NULL AND {TRIM_ID_SQL.format(c='cve_id')} <> ''
+), tagged AS (
+  SELECT cve_id, {TRIM_ID_SQL.format(c='cve_id')} AS id, year,
+    CASE WHEN coalesce(contains(lower(description), 'jvn') OR contains(lower(description), 'jvnv')
+                       OR contains(lower(description), 'jvndb') OR contains(lower(description), 'jpcert'), false)
+           OR coalesce(contains(lower(description_html), 'jvn') OR contains(lower(description_html), 'jvnv')
+                       OR contains(lower(description_html), 'jvndb') OR contains(lower(description_html), 'jpcert'), false)
+           OR coalesce(len(list_filter(string_split(reference_urls, '|'),
+                 lambda u: contains(lower(u), 'jvn') OR contains(lower(u), 'jvnv')
+                      OR contains(lower(u), 'jvndb') OR contains(lower(u), 'jpcert'))) > 0, false)
+         THEN 'japan' ELSE 'non_japan' END AS segment,
+    coalesce(contains(lower(description), 'exploit') OR contains(lower(description), 'exploited')
+             OR contains(lower(description), 'active exploitation') OR contains(lower(description), 'in the wild'),
+             false) AS kw,
+    CASE WHEN regexp_full_match(regexp_replace(cvss_base_score, '^\\s+|\\s+$', '', 'g'),
+                                '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?')
+         THEN TRY_CAST(regexp_replace(cvss_base_score, '^\\s+|\\s+$', '', 'g') AS DOUBLE) >= 9.0
+         ELSE false END AS high
+  FROM advisory_records
+  WHERE cve_id IS NOT NULL AND regexp_replace(cve_id, '^\\s+|\\s+$', '', 'g') <> ''
+)
+SELECT t.cve_id, t.id, t.year, t.segment, (k.id IS NOT NULL) AS in_list,
+  list_filter([CASE WHEN t.kw THEN 'description_keyword' END, CASE WHEN t.high THEN 'high_cvss' END],
+              lambda x: x IS NOT NULL) AS indicators,
+  CASE WHEN k.id IS NOT NULL THEN 'exploited_kev' WHEN t.kw OR t.high THEN 'has_indicators'
+       ELSE 'not_exploited' END AS status,
+  CASE WHEN k.id IS NULL AND NOT t.kw AND NOT coalesce(t.high, false) THEN 0 ELSE 1 END AS label
+FROM tagged t LEFT JOIN kev k ON t.id = k.id
+"""
+
+STATUS_CUBE_SQL = f"""
+WITH c AS ({CLASSIFIED_RECORDS_SQL}),
+pairs AS (
+  SELECT s.segment, t.status FROM (VALUES ('japan'), ('non_japan')) s(segment),
+    (VALUES ('exploited_kev'), ('has_indicators'), ('not_exploited')) t(status)
+),
+six AS (
+  SELECT p.segment, p.status, count(c.id) AS records
+  FROM pairs p LEFT JOIN c ON c.segment = p.segment AND c.status = p.status
+  GROUP BY p.segment, p.status
+),
+seg AS (SELECT segment, 'total' AS status, sum(records) AS records FROM six GROUP BY segment),
+grand AS (SELECT 'all' AS segment, 'total' AS status, sum(records) AS records FROM six),
+allrows AS (SELECT * FROM six UNION ALL SELECT * FROM seg UNION ALL SELECT * FROM grand)
+SELECT a.segment, a.status, CAST(a.records AS BIGINT) AS records,
+  CASE WHEN d.records = 0 THEN 0.0 ELSE 100.0 * a.records / d.records END AS pct
+FROM allrows a JOIN (SELECT segment, records FROM seg UNION ALL SELECT segment, records FROM grand) d
+  ON a.segment = d.segment
+"""
+
+SEGMENT_LABEL_RATE_SQL = f"""
+WITH c AS ({CLASSIFIED_RECORDS_SQL})
+SELECT segment, count(*) AS records, CAST(sum(label) AS BIGINT) AS positives,
+  sum(label) / count(*) AS rate
+FROM c GROUP BY segment
+"""
+
+KEV_LIST_CLEAN_SQL = f"""
+SELECT {TRIM_ID_SQL.format(c='cve_id')} AS id, count(*) AS entries,
+  min(CAST(try_strptime(regexp_replace(date_added, '^\\s+|\\s+$', '', 'g'), '%Y-%m-%d') AS DATE)) AS first_added,
+  coalesce(bool_or(lower(known_ransomware_campaign_use) = 'known'), false) AS ransomware
+FROM known_exploited
+WHERE cve_id IS NOT NULL AND {TRIM_ID_SQL.format(c='cve_id')} <> ''
+GROUP BY 1
+"""
+
+LISTED_RECORDS_SQL = f"""
+WITH k AS ({KEV_LIST_CLEAN_SQL})
+SELECT r.cve_id, {TRIM_ID_SQL.format(c='r.cve_id')} AS id, r.year, r.vendor, r.product, k.first_added
+FROM advisory_records r JOIN k ON {TRIM_ID_SQL.format(c='r.cve_id')} = k.id
+"""
+
+UNLISTED_KEV_ENTRIES_SQL = f"""
+WITH k AS ({KEV_LIST_CLEAN_SQL})
+SELECT k.id, k.entries FROM k
+WHERE k.id NOT IN (SELECT {TRIM_ID_SQL.format(c='cve_id')} FROM advisory_records WHERE cve_id IS NOT NULL)
+"""

@@ -133,3 +133,16 @@ def feature_matrix_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_phase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.feature_phase_counts(X.feature_matrix_long(classified_model_rows(spark, data_dir)))
+
+
+# Reference SQL (DuckDB dialect) for the query above of the same name.
+TOP_CWE_TOKENS_SQL = """
+WITH parts AS (
+  SELECT regexp_replace(unnest(string_split(coalesce(cwe_ids, ''), '|')), '^\\s+|\\s+$', '', 'g') AS cwe_id
+  FROM advisory_records
+  WHERE cve_id IS NOT NULL AND regexp_replace(cve_id, '^\\s+|\\s+$', '', 'g') <> ''
+),
+c AS (SELECT cwe_id, count(*) AS occurrences FROM parts WHERE cwe_id <> '' GROUP BY cwe_id)
+SELECT CAST(row_number() OVER (ORDER BY occurrences DESC, cwe_id) AS INTEGER) AS rank, cwe_id, occurrences
+FROM c ORDER BY occurrences DESC, cwe_id LIMIT 20
+"""

@@ -109,3 +109,68 @@ def importance_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remaining_models_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.remaining_models_importance(tables.feature_importance(spark, data_dir), model_ranking(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their own
+# names) that states what the queries above return; the tests compare them.
+
+HELD_OUT_SCORES_SQL = "SELECT DISTINCT * FROM model_scores WHERE NOT isnan(score)"
+
+CONFUSION_METRICS_SQL = f"""
+WITH s AS ({HELD_OUT_SCORES_SQL}),
+c AS (
+  SELECT run_id, segment, model,
+    count(*) FILTER (WHERE score > 0.5 AND label = 1) AS tp,
+    count(*) FILTER (WHERE score > 0.5 AND label = 0) AS fp,
+    count(*) FILTER (WHERE score <= 0.5 AND label = 0) AS tn,
+    count(*) FILTER (WHERE score <= 0.5 AND label = 1) AS fn
+  FROM s GROUP BY run_id, segment, model
+),
+m AS (
+  SELECT *, CAST(tp + tn AS DOUBLE) / (tp + fp + tn + fn) AS accuracy,
+    CASE WHEN tp + fp = 0 THEN 0.0 ELSE CAST(tp AS DOUBLE) / (tp + fp) END AS precision,
+    CASE WHEN tp + fn = 0 THEN 0.0 ELSE CAST(tp AS DOUBLE) / (tp + fn) END AS recall
+  FROM c
+)
+SELECT run_id, segment, model, tp, fp, tn, fn, accuracy, precision, recall,
+  CASE WHEN precision + recall = 0 THEN 0.0 ELSE 2 * precision * recall / (precision + recall) END AS f1
+FROM m
+"""
+
+ERROR_RATES_SQL = f"""
+WITH c AS ({CONFUSION_METRICS_SQL})
+SELECT run_id, segment, model,
+  CASE WHEN fp + tn = 0 THEN 0.0 ELSE CAST(fp AS DOUBLE) / (fp + tn) END AS fpr,
+  CASE WHEN fn + tp = 0 THEN 0.0 ELSE CAST(fn AS DOUBLE) / (fn + tp) END AS fnr
+FROM c
+"""
+
+# Rank-sum form of the pairwise definition: tied scores share their mean rank,
+# which counts each tied (positive, negative) pair as one half.
+ROC_AUC_SQL = f"""
+WITH s AS ({HELD_OUT_SCORES_SQL}),
+r AS (
+  SELECT run_id, segment, model, label,
+    rank() OVER w + (count(*) OVER (PARTITION BY run_id, segment, model, score) - 1) / 2.0 AS avg_rank
+  FROM s WINDOW w AS (PARTITION BY run_id, segment, model ORDER BY score)
+),
+g AS (
+  SELECT run_id, segment, model,
+    count(*) FILTER (WHERE label = 1) AS positives, count(*) FILTER (WHERE label = 0) AS negatives,
+    sum(avg_rank) FILTER (WHERE label = 1) AS rank_sum
+  FROM r GROUP BY run_id, segment, model
+)
+SELECT run_id, segment, model, positives, negatives,
+  CASE WHEN positives = 0 OR negatives = 0 THEN NULL
+       ELSE (rank_sum - positives * (positives + 1) / 2.0) / (positives * negatives) END AS roc_auc
+FROM g
+"""
+
+SOFT_VOTE_SQL = f"""
+WITH s AS ({HELD_OUT_SCORES_SQL}
+           AND model IN ('random_forest', 'logistic_regression', 'gradient_boosting', 'xgboost'))
+SELECT run_id, cve_id, min(segment) AS segment, min(label) AS label,
+  CAST(count(DISTINCT model) AS INTEGER) AS bases_used, avg(score) AS vote_score,
+  CASE WHEN avg(score) > 0.5 THEN 1 ELSE 0 END AS prediction
+FROM s GROUP BY run_id, cve_id
+"""
