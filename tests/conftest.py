@@ -64,7 +64,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        return None if math.isnan(v) else v
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
@@ -80,15 +80,27 @@ def _norm(v):
 
 def rows_of(records: list, columns: list[str]) -> list[tuple]:
     out = [tuple(_norm(r[c]) for c in columns) for r in records]
-    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
+    return sorted(out, key=lambda t: tuple((x is None, _sort_text(x)) for x in t))
+
+
+def _sort_text(x) -> str:
+    return f"{x:.6e}" if isinstance(x, float) else str(x)
+
+
+def same_value(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        return a is not None and b is not None and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same_value(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(spark_df, duck_df: pd.DataFrame, columns: list[str] | None = None) -> None:
     """The Spark result and the SQL result hold the same multiset of rows
-    (floats compared to nine decimals, NaN read as null)."""
+    (floats compared with a relative tolerance of 1e-9, NaN read as null)."""
     columns = columns or spark_df.columns
     got = rows_of([r.asDict() for r in spark_df.select(*columns).collect()], columns)
     want = rows_of(duck_df[columns].to_dict("records"), columns)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"row differs:\n got {g}\nwant {w}"
+        assert same_value(g, w), f"row differs:\n got {g}\nwant {w}"

@@ -21,6 +21,11 @@ CASES = {
     "roc_auc": (scores.roc_auc, scores.ROC_AUC_SQL),
     "soft_vote": (scores.soft_vote, scores.SOFT_VOTE_SQL),
     "top_cwe_tokens": (features.top_cwe_tokens, features.TOP_CWE_TOKENS_SQL),
+    "status_by_year": (advisories.status_by_year, advisories.STATUS_BY_YEAR_SQL),
+    "calibration_bins": (scores.calibration_bins, scores.CALIBRATION_BINS_SQL),
+    "model_ranking": (scores.model_ranking, scores.MODEL_RANKING_SQL),
+    "score_median_by_year": (features.score_median_by_year, features.SCORE_MEDIAN_BY_YEAR_SQL),
+    "vendor_popularity": (features.vendor_popularity, features.VENDOR_POPULARITY_SQL),
 }
 
 

@@ -210,3 +210,23 @@ WITH k AS ({KEV_LIST_CLEAN_SQL})
 SELECT k.id, k.entries FROM k
 WHERE k.id NOT IN (SELECT {TRIM_ID_SQL.format(c='cve_id')} FROM advisory_records WHERE cve_id IS NOT NULL)
 """
+
+STATUS_BY_YEAR_SQL = f"""
+WITH c AS (SELECT * FROM ({CLASSIFIED_RECORDS_SQL}) WHERE year IS NOT NULL),
+pairs AS (
+  SELECT y.year, s.segment, t.status FROM (SELECT DISTINCT year FROM c) y,
+    (VALUES ('japan'), ('non_japan')) s(segment),
+    (VALUES ('exploited_kev'), ('has_indicators'), ('not_exploited')) t(status)
+),
+six AS (
+  SELECT p.year, p.segment, p.status, count(c.id) AS records
+  FROM pairs p LEFT JOIN c ON c.year = p.year AND c.segment = p.segment AND c.status = p.status
+  GROUP BY p.year, p.segment, p.status
+)
+SELECT year, segment, status, records,
+  CASE WHEN sum(records) OVER (PARTITION BY year, segment) = 0 THEN 0.0
+       ELSE 100.0 * records / sum(records) OVER (PARTITION BY year, segment) END AS pct
+FROM six
+UNION ALL
+SELECT year, 'all', 'total', CAST(sum(records) AS BIGINT), 100.0 FROM six GROUP BY year
+"""

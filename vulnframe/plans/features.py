@@ -146,3 +146,30 @@ c AS (SELECT cwe_id, count(*) AS occurrences FROM parts WHERE cwe_id <> '' GROUP
 SELECT CAST(row_number() OVER (ORDER BY occurrences DESC, cwe_id) AS INTEGER) AS rank, cwe_id, occurrences
 FROM c ORDER BY occurrences DESC, cwe_id LIMIT 20
 """
+
+# Rows with a non-blank identifier, the input of the per-advisory reports below.
+_KEPT_RECORDS_SQL = """
+SELECT * FROM advisory_records
+WHERE cve_id IS NOT NULL AND regexp_replace(cve_id, '^\\s+|\\s+$', '', 'g') <> ''
+"""
+
+SCORE_MEDIAN_BY_YEAR_SQL = f"""
+WITH s AS (
+  SELECT year, CASE WHEN regexp_full_match(regexp_replace(cvss_base_score, '^\\s+|\\s+$', '', 'g'),
+                                           '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?')
+                    THEN TRY_CAST(regexp_replace(cvss_base_score, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END AS score
+  FROM ({_KEPT_RECORDS_SQL})
+)
+SELECT 'year' AS scope, year, count(score) AS scored, median(score) AS median FROM s GROUP BY year
+UNION ALL
+SELECT 'all', NULL, count(score), median(score) FROM s
+"""
+
+VENDOR_POPULARITY_SQL = f"""
+WITH v AS (
+  SELECT cve_id, CASE WHEN vendor IS NULL OR vendor IN ('', 'n/a', 'N/A', 'NA', 'None', 'null') THEN 'Unknown'
+                      ELSE vendor END AS vendor_filled
+  FROM ({_KEPT_RECORDS_SQL})
+)
+SELECT cve_id, vendor_filled, count(*) OVER (PARTITION BY vendor_filled) AS vendor_popularity FROM v
+"""

@@ -174,3 +174,24 @@ SELECT run_id, cve_id, min(segment) AS segment, min(label) AS label,
   CASE WHEN avg(score) > 0.5 THEN 1 ELSE 0 END AS prediction
 FROM s GROUP BY run_id, cve_id
 """
+
+CALIBRATION_BINS_SQL = f"""
+WITH s AS (SELECT *, least(CAST(floor(score * 10) AS INTEGER), 9) AS bin FROM ({HELD_OUT_SCORES_SQL})),
+g AS (SELECT DISTINCT run_id, segment, model FROM s),
+grid AS (SELECT g.*, b.bin FROM g, range(10) b(bin))
+SELECT grid.run_id, grid.segment, grid.model, CAST(grid.bin AS INTEGER) AS bin, count(s.score) AS rows,
+  coalesce(avg(s.score), grid.bin / 10.0 + 0.05) AS mean_predicted, coalesce(avg(s.label), 0.0) AS fraction_positive
+FROM grid LEFT JOIN s ON s.run_id = grid.run_id AND s.segment = grid.segment AND s.model = grid.model
+  AND s.bin = grid.bin
+GROUP BY grid.run_id, grid.segment, grid.model, grid.bin
+"""
+
+MODEL_RANKING_SQL = f"""
+WITH a AS (SELECT * FROM ({ROC_AUC_SQL}) WHERE roc_auc IS NOT NULL),
+r AS (
+  SELECT run_id, segment, model, roc_auc,
+    CAST(row_number() OVER (PARTITION BY run_id, segment ORDER BY roc_auc DESC, model) AS INTEGER) AS rank
+  FROM a
+)
+SELECT *, CASE WHEN rank = 1 THEN 'best' WHEN rank = 2 THEN 'second' ELSE 'remaining' END AS tier FROM r
+"""
