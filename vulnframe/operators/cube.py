@@ -7,65 +7,78 @@ filling, shares, totals, pivots - runs on that tiny aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnframe.functions.columns import safe_div
 from vulnframe.operators.classify import SEGMENTS, STATUSES
 
 
-def _pairs(spark) -> DataFrame:
-    return spark.createDataFrame(
-        [(s, t) for s in SEGMENTS for t in STATUSES], "segment string, status string"
-    )
+PAIRS = [(seg, st) for seg in SEGMENTS for st in STATUSES]
 
 
-def status_counts(classified: DataFrame, by_year: bool = False) -> DataFrame:
-    keys = (["year"] if by_year else []) + ["segment", "status"]
-    rows = classified.where(F.col("year").isNotNull()) if by_year else classified
-    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("records"))
+def _cell(seg: str, st: str) -> str:
+    return f"{seg}|{st}"
+
+
+def cell_counts(classified: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """The six segment-status counts side by side, per ``keys`` (or overall).
+
+    One conditional aggregation: a single scan, partial counts per task before
+    the shuffle, and one output row per key however skewed the rows are. With no
+    keys it is a global aggregate, so it yields its one row (all zeros) even for
+    empty input."""
+    keys = keys or []
+    counts = [
+        F.count(F.when((F.col("segment") == seg) & (F.col("status") == st), F.lit(1))).alias(_cell(seg, st))
+        for seg, st in PAIRS
+    ]
+    return classified.groupBy(*keys).agg(*counts)
+
+
+def _seg_total(seg: str) -> Column:
+    return sum((F.col(f"`{_cell(seg, st)}`") for st in STATUSES), F.lit(0))
+
+
+def _all_total() -> Column:
+    return sum((_seg_total(seg) for seg in SEGMENTS), F.lit(0))
+
+
+def _long(wide: DataFrame, keys: list[str], cells: list[tuple[str, str, Column, Column]]) -> DataFrame:
+    """Unpivot the wide counts into (keys, segment, status, records, pct) rows."""
+    rows = F.array(*[
+        F.struct(F.lit(seg).alias("segment"), F.lit(st).alias("status"),
+                 rec.cast("bigint").alias("records"), (100.0 * safe_div(rec, den)).alias("pct"))
+        for seg, st, rec, den in cells
+    ])
+    return wide.select(*keys, F.inline(rows))
+
+
+def cube_cells() -> list[tuple[str, str, Column, Column]]:
+    cells = [(seg, st, F.col(f"`{_cell(seg, st)}`"), _seg_total(seg)) for seg, st in PAIRS]
+    cells += [(seg, "total", _seg_total(seg), _seg_total(seg)) for seg in SEGMENTS]
+    return cells + [("all", "total", _all_total(), _all_total())]
 
 
 def status_cube(classified: DataFrame) -> DataFrame:
     """Six segment-status counts (zero-filled), per-segment totals and a grand total,
     each with its share of the segment (or of everything for the grand total)."""
-    spark = classified.sparkSession
-    counts = status_counts(classified)
-    six = _pairs(spark).join(counts, ["segment", "status"], "left").select(
-        "segment", "status", F.coalesce("records", F.lit(0)).cast("bigint").alias("records")
-    )
-    seg_total = six.groupBy("segment").agg(F.sum("records").alias("records")).select(
-        "segment", F.lit("total").alias("status"), "records"
-    )
-    grand = six.agg(F.sum("records").alias("records")).select(
-        F.lit("all").alias("segment"), F.lit("total").alias("status"), F.col("records").cast("bigint")
-    )
-    allrows = six.unionByName(seg_total).unionByName(grand)
-    w = Window.partitionBy("segment")
-    den = F.max(F.when(F.col("status") == "total", F.col("records"))).over(w)
-    return allrows.select(
-        "segment", "status", F.col("records").cast("bigint"), (100.0 * safe_div(F.col("records"), den)).alias("pct")
-    )
+    return _long(cell_counts(classified), [], cube_cells())
+
+
+def status_counts(classified: DataFrame, by_year: bool = False) -> DataFrame:
+    keys = (["year"] if by_year else []) + ["segment", "status"]
+    rows = classified.where(F.col("year").isNotNull()) if by_year else classified
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("records"))
 
 
 def status_by_year(classified: DataFrame) -> DataFrame:
     """Per year: six segment-status counts with shares of the year's segment, plus a
     year total row (segment 'all', status 'total', pct 100)."""
-    spark = classified.sparkSession
-    counts = status_counts(classified, by_year=True)
-    years = counts.select("year").distinct()
-    grid = years.crossJoin(_pairs(spark))  # years present x 6 pairs: a small grid over the aggregate
-    six = grid.join(counts, ["year", "segment", "status"], "left").select(
-        "year", "segment", "status", F.coalesce("records", F.lit(0)).cast("bigint").alias("records")
-    )
-    w = Window.partitionBy("year", "segment")
-    six = six.withColumn("pct", 100.0 * safe_div(F.col("records"), F.sum("records").over(w)))
-    totals = six.groupBy("year").agg(F.sum("records").cast("bigint").alias("records")).select(
-        "year", F.lit("all").alias("segment"), F.lit("total").alias("status"), "records",
-        F.when(F.col("records") > 0, F.lit(100.0)).otherwise(F.lit(0.0)).alias("pct"),
-    )
-    return six.unionByName(totals)
+    wide = cell_counts(classified.where(F.col("year").isNotNull()), ["year"])
+    cells = [(seg, st, F.col(f"`{_cell(seg, st)}`"), _seg_total(seg)) for seg, st in PAIRS]
+    cells.append(("all", "total", _all_total(), _all_total()))
+    return _long(wide, ["year"], cells)
 
 
 WIDE_COLUMNS = [f"{s}_{t}" for s in SEGMENTS for t in STATUSES]
