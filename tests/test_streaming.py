@@ -33,7 +33,8 @@ def collect_rows(df):
     return rows_of([r.asDict() for r in df.collect()], df.columns)
 
 
-def test_ingest_stream_with_restart_equals_batch(spark, data_dir, tmp_path):
+def test_ingest_stream_with_restart_equals_batch(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(S, "COMPACT_EVERY", 2)  # fold batches into snapshots during the run
     src = f"{data_dir}/advisory_files.parquet"
     landing, root = str(tmp_path / "landing"), str(tmp_path / "out")
     deliver(src, landing, 6, 0, 2)
@@ -49,7 +50,8 @@ def test_ingest_stream_with_restart_equals_batch(spark, data_dir, tmp_path):
     assert bad.count() == ingest.quarantine_bad_files(spark, data_dir).count()
 
 
-def test_status_counts_stream_equals_classified_files(spark, data_dir, tmp_path):
+def test_status_counts_stream_equals_classified_files(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(S, "COMPACT_EVERY", 2)
     src = f"{data_dir}/advisory_files.parquet"
     landing, root = str(tmp_path / "landing"), str(tmp_path / "out")
     kev = spark.read.parquet(f"{data_dir}/known_exploited.parquet")

@@ -46,6 +46,17 @@ def file_stream(spark: SparkSession, source: str, files_per_batch: int | None =
     return reader.parquet(source)
 
 
+# Every this many micro-batches the change-log table is folded into a snapshot, so
+# readers of a long-running stream list and scan a bounded number of batch folders.
+COMPACT_EVERY = 100
+
+
+def _upsert(batch: DataFrame, table: str, batch_id: int, key: list[str]) -> None:
+    changelog.write_batch(batch, table, batch_id)
+    if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+        changelog.compact(batch.sparkSession, table, key, batch.schema)
+
+
 def _start(writer, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -94,7 +105,7 @@ def start_ingest(
     latest = parsed.groupBy("path").agg(win.alias("w")).select("path", "w.outcome", "w.flat")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(batch, p["table"], batch_id)
+        _upsert(batch, p["table"], batch_id, ["path"])
 
     q_table = _start(
         latest.writeStream.outputMode("update").foreachBatch(upsert), p["ck_table"], available_now, interval
@@ -195,7 +206,7 @@ def start_status_counts(
         new = moved.join(before, ["segment", "status"], "left").select(
             "segment", "status", (F.coalesce("records", F.lit(0)) + F.col("delta")).cast("long").alias("records")
         )
-        changelog.write_batch(new, p["table"], batch_id)
+        _upsert(new, p["table"], batch_id, ["segment", "status"])
 
     return _start(deltas.writeStream.outputMode("append").foreachBatch(accumulate), p["ck"], available_now, interval)
 
@@ -235,7 +246,7 @@ def start_list_matches(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(batch.join(record_ids, "id", "left_semi"), p["table"], batch_id)
+        _upsert(batch.join(record_ids, "id", "left_semi"), p["table"], batch_id, ["id"])
 
     return _start(per_id.writeStream.outputMode("update").foreachBatch(upsert), p["ck"], available_now, interval)
 
