@@ -26,6 +26,11 @@ CASES = {
     "model_ranking": (scores.model_ranking, scores.MODEL_RANKING_SQL),
     "score_median_by_year": (features.score_median_by_year, features.SCORE_MEDIAN_BY_YEAR_SQL),
     "vendor_popularity": (features.vendor_popularity, features.VENDOR_POPULARITY_SQL),
+    "fairness_gap": (scores.fairness_gap, scores.FAIRNESS_GAP_SQL),
+    "ensemble_vs_best": (scores.ensemble_vs_best, scores.ENSEMBLE_VS_BEST_SQL),
+    "top_features": (scores.top_features, scores.TOP_FEATURES_SQL),
+    "mean_importance_across_models": (scores.mean_importance_across_models, scores.MEAN_IMPORTANCE_ACROSS_MODELS_SQL),
+    "tuning_leaderboard": (scores.tuning_leaderboard, scores.TUNING_LEADERBOARD_SQL),
 }
 
 

@@ -195,3 +195,61 @@ r AS (
 )
 SELECT *, CASE WHEN rank = 1 THEN 'best' WHEN rank = 2 THEN 'second' ELSE 'remaining' END AS tier FROM r
 """
+
+FAIRNESS_GAP_SQL = f"""
+WITH c AS ({CONFUSION_METRICS_SQL}),
+e AS ({ERROR_RATES_SQL}),
+m AS (SELECT c.*, e.fpr, e.fnr FROM c JOIN e USING (run_id, segment, model))
+SELECT j.run_id, j.model, abs(j.accuracy - n.accuracy) AS accuracy_gap, abs(j.precision - n.precision) AS precision_gap,
+  abs(j.recall - n.recall) AS recall_gap, abs(j.f1 - n.f1) AS f1_gap, abs(j.fpr - n.fpr) AS fpr_gap,
+  abs(j.fnr - n.fnr) AS fnr_gap
+FROM m j JOIN m n ON j.run_id = n.run_id AND j.model = n.model AND j.segment = 'japan' AND n.segment = 'non_japan'
+"""
+
+ENSEMBLE_VS_BEST_SQL = f"""
+WITH a AS ({ROC_AUC_SQL}),
+best AS (
+  SELECT run_id, segment, model AS best_single, roc_auc AS best_single_auc,
+    row_number() OVER (PARTITION BY run_id, segment ORDER BY roc_auc DESC, model) AS r
+  FROM a WHERE roc_auc IS NOT NULL
+    AND model IN ('random_forest', 'logistic_regression', 'gradient_boosting', 'xgboost', 'neural_network')
+)
+SELECT e.run_id, e.segment, e.model AS ensemble, e.roc_auc AS ensemble_auc, b.best_single, b.best_single_auc,
+  e.roc_auc - b.best_single_auc AS delta
+FROM a e LEFT JOIN best b ON b.run_id = e.run_id AND b.segment = e.segment AND b.r = 1
+WHERE e.model IN ('voting', 'stacking') AND e.roc_auc IS NOT NULL
+"""
+
+TOP_FEATURES_SQL = """
+WITH f AS (SELECT DISTINCT * FROM feature_importance),
+r AS (
+  SELECT run_id, segment, model,
+    CAST(row_number() OVER (PARTITION BY run_id, segment, model ORDER BY importance DESC, feature) AS INTEGER) AS rank,
+    feature, importance
+  FROM f
+)
+SELECT * FROM r WHERE rank <= 20
+"""
+
+MEAN_IMPORTANCE_ACROSS_MODELS_SQL = """
+SELECT run_id, segment, feature, CAST(count(DISTINCT model) AS INTEGER) AS models, avg(importance) AS mean_importance
+FROM (SELECT DISTINCT * FROM feature_importance) GROUP BY run_id, segment, feature
+"""
+
+TUNING_LEADERBOARD_SQL = """
+WITH t AS (SELECT DISTINCT * FROM tuning_trials WHERE finished_at IS NOT NULL),
+latest AS (
+  SELECT *, row_number() OVER (PARTITION BY trial_id, fold ORDER BY started_at DESC) AS r FROM t
+),
+per_trial AS (
+  SELECT run_id, segment, model, trial_id, search, params, CAST(count(*) AS INTEGER) AS folds,
+    avg(roc_auc) AS mean_roc_auc, avg(f1) AS mean_f1, avg(accuracy) AS mean_accuracy,
+    avg(precision) AS mean_precision, avg(recall) AS mean_recall
+  FROM latest WHERE r = 1 GROUP BY run_id, segment, model, trial_id, search, params
+),
+ranked AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY run_id, segment, model ORDER BY mean_roc_auc DESC) AS INTEGER) AS rank
+  FROM per_trial
+)
+SELECT * FROM ranked WHERE rank <= 5
+"""
