@@ -31,6 +31,13 @@ CASES = {
     "top_features": (scores.top_features, scores.TOP_FEATURES_SQL),
     "mean_importance_across_models": (scores.mean_importance_across_models, scores.MEAN_IMPORTANCE_ACROSS_MODELS_SQL),
     "tuning_leaderboard": (scores.tuning_leaderboard, scores.TUNING_LEADERBOARD_SQL),
+    "rate_by_dimension": (features.rate_by_dimension, features.RATE_BY_DIMENSION_SQL),
+    "top_values": (features.top_values, features.TOP_VALUES_SQL),
+    "vendor_coverage": (features.vendor_coverage, features.VENDOR_COVERAGE_SQL),
+    "diversity_completeness": (features.diversity_completeness, features.DIVERSITY_COMPLETENESS_SQL),
+    "distinct_counts": (features.distinct_counts, features.DISTINCT_COUNTS_SQL),
+    "dataset_summary": (features.dataset_summary, features.DATASET_SUMMARY_SQL),
+    "ordinal_cvss_scores": (features.ordinal_cvss_scores, features.ORDINAL_CVSS_SCORES_SQL),
 }
 
 

@@ -130,12 +130,12 @@ def current_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TRIM_ID_SQL = "upper(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'))"
 
-CLASSIFIED_RECORDS_SQL = f"""
+CLASSIFIED_WIDE_SQL = f"""
 WITH kev AS (
   SELECT DISTINCT {TRIM_ID_SQL.format(c='cve_id')} AS id FROM known_exploited
   WHERE cve_id IS NOT NULL AND {TRIM_ID_SQL.format(c='cve_id')} <> ''
 ), tagged AS (
-  SELECT cve_id, {TRIM_ID_SQL.format(c='cve_id')} AS id, year,
+  SELECT *, {TRIM_ID_SQL.format(c='cve_id')} AS id,
     CASE WHEN coalesce(contains(lower(description), 'jvn') OR contains(lower(description), 'jvnv')
                        OR contains(lower(description), 'jvndb') OR contains(lower(description), 'jpcert'), false)
            OR coalesce(contains(lower(description_html), 'jvn') OR contains(lower(description_html), 'jvnv')
@@ -154,7 +154,7 @@ WITH kev AS (
   FROM advisory_records
   WHERE cve_id IS NOT NULL AND regexp_replace(cve_id, '^\\s+|\\s+$', '', 'g') <> ''
 )
-SELECT t.cve_id, t.id, t.year, t.segment, (k.id IS NOT NULL) AS in_list,
+SELECT t.* EXCLUDE (kw, high), (k.id IS NOT NULL) AS in_list,
   list_filter([CASE WHEN t.kw THEN 'description_keyword' END, CASE WHEN t.high THEN 'high_cvss' END],
               lambda x: x IS NOT NULL) AS indicators,
   CASE WHEN k.id IS NOT NULL THEN 'exploited_kev' WHEN t.kw OR t.high THEN 'has_indicators'
@@ -163,6 +163,10 @@ SELECT t.cve_id, t.id, t.year, t.segment, (k.id IS NOT NULL) AS in_list,
 FROM tagged t LEFT JOIN kev k ON t.id = k.id
 """
 
+CLASSIFIED_RECORDS_SQL = f"""
+SELECT cve_id, id, year, segment, in_list, indicators, status, label FROM ({CLASSIFIED_WIDE_SQL})
+"""
+
 STATUS_CUBE_SQL = f"""
 WITH c AS ({CLASSIFIED_RECORDS_SQL}),
 pairs AS (

@@ -12,6 +12,7 @@ from vulnframe.functions.columns import to_number
 from vulnframe.operators import classify as C
 from vulnframe.operators import features as X
 from vulnframe.operators import profile as P
+from vulnframe.plans.advisories import CLASSIFIED_WIDE_SQL
 from vulnframe.sources import tables
 
 PROFILE_COLUMNS = ["cve_id", "year", "vendor", "product", "attack_vector", "base_severity",
@@ -173,3 +174,78 @@ WITH v AS (
 )
 SELECT cve_id, vendor_filled, count(*) OVER (PARTITION BY vendor_filled) AS vendor_popularity FROM v
 """
+
+MISSING_SQL = "('', 'n/a', 'N/A', 'NA', 'None', 'null')"
+
+RATE_BY_DIMENSION_SQL = f"""
+WITH c AS (SELECT CASE WHEN vendor IN {MISSING_SQL} THEN NULL ELSE vendor END AS value, label FROM ({CLASSIFIED_WIDE_SQL}))
+SELECT 'vendor' AS dim, value, count(*) AS total, CAST(sum(label) AS BIGINT) AS positives, sum(label) / count(*) AS rate
+FROM c WHERE value IS NOT NULL GROUP BY value
+"""
+
+TOP_VALUES_SQL = f"""
+WITH c AS (
+  SELECT CASE WHEN vendor IS NULL OR vendor IN {MISSING_SQL} THEN 'Unknown' ELSE vendor END AS value
+  FROM ({CLASSIFIED_WIDE_SQL}) WHERE label = 1
+),
+g AS (SELECT value, count(*) AS records FROM c GROUP BY value)
+SELECT CAST(row_number() OVER (ORDER BY records DESC, value) AS INTEGER) AS rank, value, records,
+  100.0 * records / (SELECT count(*) FROM c) AS pct
+FROM g ORDER BY records DESC, value LIMIT 10
+"""
+
+VENDOR_COVERAGE_SQL = f"""
+WITH c AS (SELECT vendor, product, label FROM ({CLASSIFIED_WIDE_SQL})),
+v AS (
+  SELECT 'vendor' AS col, count(DISTINCT vendor) AS "values", count(DISTINCT vendor) FILTER (WHERE label = 1) AS covered
+  FROM c WHERE vendor IS NOT NULL AND vendor NOT IN {MISSING_SQL}
+  UNION ALL
+  SELECT 'product', count(DISTINCT product), count(DISTINCT product) FILTER (WHERE label = 1)
+  FROM c WHERE product IS NOT NULL AND product NOT IN {MISSING_SQL}
+)
+SELECT col, "values", covered, CASE WHEN "values" = 0 THEN 0.0 ELSE 100.0 * covered / "values" END AS coverage_pct FROM v
+"""
+
+DIVERSITY_COMPLETENESS_SQL = f"""
+WITH c AS (
+  SELECT segment, CASE WHEN vendor IN {MISSING_SQL} THEN NULL ELSE vendor END AS vendor,
+    CASE WHEN product IN {MISSING_SQL} THEN NULL ELSE product END AS product
+  FROM ({CLASSIFIED_WIDE_SQL}) WHERE label = 1
+)
+SELECT segment, 'vendor' AS col, count(*) AS positives, 100.0 * count(DISTINCT vendor) / count(*) AS diversity,
+  100.0 * count(vendor) / count(*) AS completeness_pct FROM c GROUP BY segment
+UNION ALL
+SELECT segment, 'product', count(*), 100.0 * count(DISTINCT product) / count(*), 100.0 * count(product) / count(*)
+FROM c GROUP BY segment
+"""
+
+DISTINCT_COUNTS_SQL = f"""
+WITH c AS (
+  SELECT CASE WHEN vendor IN {MISSING_SQL} THEN NULL ELSE vendor END AS vendor,
+    CASE WHEN product IN {MISSING_SQL} THEN NULL ELSE product END AS product, label
+  FROM ({CLASSIFIED_WIDE_SQL})
+)
+SELECT 'vendor' AS col, 'positive' AS scope, count(DISTINCT vendor) FILTER (WHERE label = 1) AS distinct_values FROM c
+UNION ALL SELECT 'vendor', 'all', count(DISTINCT vendor) FROM c
+UNION ALL SELECT 'product', 'positive', count(DISTINCT product) FILTER (WHERE label = 1) FROM c
+UNION ALL SELECT 'product', 'all', count(DISTINCT product) FROM c
+"""
+
+DATASET_SUMMARY_SQL = """
+SELECT count(*) AS records,
+  list_sort(list_distinct(list(year) FILTER (WHERE year IS NOT NULL))) AS years,
+  CAST((SELECT count(*) FROM (DESCRIBE advisory_records)) AS INTEGER) AS columns
+FROM advisory_records
+"""
+
+ORDINAL_CVSS_SCORES_SQL = f"""
+SELECT cve_id,
+  CAST((CASE confidentiality_impact WHEN 'LOW' THEN 1 WHEN 'HIGH' THEN 2 ELSE 0 END)
+     + (CASE integrity_impact WHEN 'LOW' THEN 1 WHEN 'HIGH' THEN 2 ELSE 0 END)
+     + (CASE availability_impact WHEN 'LOW' THEN 1 WHEN 'HIGH' THEN 2 ELSE 0 END) AS INTEGER) AS cvss_impact_score,
+  0.3 * (CASE attack_vector WHEN 'NETWORK' THEN 3 WHEN 'ADJACENT_NETWORK' THEN 2 WHEN 'LOCAL' THEN 1 ELSE 0 END)
+  + 0.3 * (CASE WHEN attack_complexity = 'LOW' THEN 1 ELSE 0 END)
+  + 0.2 * (CASE privileges_required WHEN 'NONE' THEN 1 WHEN 'LOW' THEN 0.5 ELSE 0 END)
+  + 0.2 * (CASE WHEN user_interaction = 'NONE' THEN 1 ELSE 0 END) AS cvss_exploitability_score
+FROM ({_KEPT_RECORDS_SQL})
+"""
