@@ -38,6 +38,9 @@ CASES = {
     "distinct_counts": (features.distinct_counts, features.DISTINCT_COUNTS_SQL),
     "dataset_summary": (features.dataset_summary, features.DATASET_SUMMARY_SQL),
     "ordinal_cvss_scores": (features.ordinal_cvss_scores, features.ORDINAL_CVSS_SCORES_SQL),
+    "product_popularity": (features.product_popularity, features.PRODUCT_POPULARITY_SQL),
+    "score_histogram": (features.score_histogram, features.SCORE_HISTOGRAM_SQL),
+    "impute_median_score": (features.impute_median_score, features.IMPUTE_MEDIAN_SCORE_SQL),
 }
 
 

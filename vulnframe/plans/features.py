@@ -249,3 +249,37 @@ SELECT cve_id,
   + 0.2 * (CASE WHEN user_interaction = 'NONE' THEN 1 ELSE 0 END) AS cvss_exploitability_score
 FROM ({_KEPT_RECORDS_SQL})
 """
+
+PRODUCT_POPULARITY_SQL = f"""
+WITH v AS (
+  SELECT cve_id, CASE WHEN product IS NULL OR product IN {MISSING_SQL} THEN 'Unknown' ELSE product END AS product_filled
+  FROM ({_KEPT_RECORDS_SQL})
+)
+SELECT cve_id, product_filled, count(*) OVER (PARTITION BY product_filled) AS product_popularity FROM v
+"""
+
+# Severity score text read as a number (null when it is not one).
+_SCORE_SQL = """CASE WHEN regexp_full_match(regexp_replace(cvss_base_score, '^\\s+|\\s+$', '', 'g'),
+                                      '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?')
+               THEN TRY_CAST(regexp_replace(cvss_base_score, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END"""
+
+SCORE_HISTOGRAM_SQL = f"""
+WITH s AS (SELECT coalesce({_SCORE_SQL}, 0.0) AS score, label FROM ({CLASSIFIED_WIDE_SQL})),
+r AS (SELECT min(score) AS lo, max(score) AS hi, (max(score) - min(score)) / 20 AS w FROM s),
+b AS (
+  SELECT CASE WHEN r.hi = r.lo THEN 1 ELSE least(CAST(floor((s.score - r.lo) / r.w) AS INTEGER) + 1, 20) END AS bin,
+    s.label, r.lo, r.w
+  FROM s, r
+)
+SELECT bin, label, lo + (bin - 1) * w AS bin_low, lo + bin * w AS bin_high, count(*) AS records
+FROM b GROUP BY bin, label, lo, w
+"""
+
+IMPUTE_MEDIAN_SCORE_SQL = f"""
+WITH s AS (SELECT cve_id, year, {_SCORE_SQL} AS score FROM ({_KEPT_RECORDS_SQL})),
+y AS (SELECT year, median(score) AS m FROM s WHERE year IS NOT NULL GROUP BY year),  -- a null year has no year median
+a AS (SELECT median(score) AS m FROM s)
+SELECT s.cve_id, s.year, coalesce(s.score, y.m, a.m, 0.0) AS cvss_score,
+  CASE WHEN s.score IS NULL THEN 0 ELSE 1 END AS has_cvss_score
+FROM s LEFT JOIN y ON s.year = y.year, a
+"""
