@@ -41,6 +41,9 @@ CASES = {
     "product_popularity": (features.product_popularity, features.PRODUCT_POPULARITY_SQL),
     "score_histogram": (features.score_histogram, features.SCORE_HISTOGRAM_SQL),
     "impute_median_score": (features.impute_median_score, features.IMPUTE_MEDIAN_SCORE_SQL),
+    "contingency_by_label": (features.contingency_by_label, features.CONTINGENCY_BY_LABEL_SQL),
+    "status_by_year_wide": (advisories.status_by_year_wide, advisories.STATUS_BY_YEAR_WIDE_SQL),
+    "feature_categories": (scores.feature_categories, scores.FEATURE_CATEGORIES_SQL),
 }
 
 

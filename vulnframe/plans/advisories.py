@@ -234,3 +234,25 @@ FROM six
 UNION ALL
 SELECT year, 'all', 'total', CAST(sum(records) AS BIGINT), 100.0 FROM six GROUP BY year
 """
+
+STATUS_BY_YEAR_WIDE_SQL = f"""
+WITH c AS (SELECT * FROM ({CLASSIFIED_RECORDS_SQL}) WHERE year IS NOT NULL),
+w AS (
+  SELECT year,
+    count(*) FILTER (WHERE segment = 'japan' AND status = 'exploited_kev') AS japan_exploited_kev,
+    count(*) FILTER (WHERE segment = 'japan' AND status = 'has_indicators') AS japan_has_indicators,
+    count(*) FILTER (WHERE segment = 'japan' AND status = 'not_exploited') AS japan_not_exploited,
+    count(*) FILTER (WHERE segment = 'non_japan' AND status = 'exploited_kev') AS non_japan_exploited_kev,
+    count(*) FILTER (WHERE segment = 'non_japan' AND status = 'has_indicators') AS non_japan_has_indicators,
+    count(*) FILTER (WHERE segment = 'non_japan' AND status = 'not_exploited') AS non_japan_not_exploited
+  FROM c GROUP BY year
+)
+SELECT *, japan_exploited_kev + japan_has_indicators + japan_not_exploited AS japan_total,
+  non_japan_exploited_kev + non_japan_has_indicators + non_japan_not_exploited AS non_japan_total,
+  japan_exploited_kev + japan_has_indicators + japan_not_exploited
+    + non_japan_exploited_kev + non_japan_has_indicators + non_japan_not_exploited AS total,
+  100.0 * (japan_exploited_kev + japan_has_indicators + japan_not_exploited)
+    / (japan_exploited_kev + japan_has_indicators + japan_not_exploited
+       + non_japan_exploited_kev + non_japan_has_indicators + non_japan_not_exploited) AS japan_pct
+FROM w
+"""

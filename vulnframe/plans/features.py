@@ -283,3 +283,12 @@ SELECT s.cve_id, s.year, coalesce(s.score, y.m, a.m, 0.0) AS cvss_score,
   CASE WHEN s.score IS NULL THEN 0 ELSE 1 END AS has_cvss_score
 FROM s LEFT JOIN y ON s.year = y.year, a
 """
+
+CONTINGENCY_BY_LABEL_SQL = f"""
+WITH c AS (
+  SELECT CASE WHEN base_severity IS NULL OR base_severity = '' THEN 'Unknown' ELSE base_severity END AS value, label
+  FROM ({CLASSIFIED_WIDE_SQL})
+)
+SELECT value, count(*) FILTER (WHERE label = 0) AS label_0, count(*) FILTER (WHERE label = 1) AS label_1
+FROM c GROUP BY value
+"""

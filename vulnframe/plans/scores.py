@@ -253,3 +253,25 @@ ranked AS (
 )
 SELECT * FROM ranked WHERE rank <= 5
 """
+
+FEATURE_CATEGORIES_SQL = """
+WITH f AS (SELECT DISTINCT feature, lower(feature) AS l FROM feature_importance),
+c AS (
+  SELECT feature, CASE
+    WHEN contains(l, 'cvss') THEN CASE
+      WHEN contains(l, 'attack') OR contains(l, 'complexity') OR contains(l, 'privileges')
+           OR contains(l, 'user_interaction') THEN 'CVSS_Exploitability'
+      WHEN contains(l, 'confidentiality') OR contains(l, 'integrity') OR contains(l, 'availability') THEN 'CVSS_Impact'
+      WHEN contains(l, 'severity') THEN 'CVSS_Severity'
+      ELSE 'CVSS_Score' END
+    WHEN contains(l, 'vendor') THEN 'Vendor'
+    WHEN contains(l, 'product') THEN 'Product'
+    WHEN contains(l, 'cwe') THEN 'CWE'
+    WHEN contains(l, 'reference') THEN 'Reference'
+    WHEN contains(l, 'year') THEN 'Temporal'
+    WHEN contains(l, 'exploit') THEN 'Exploit_Indicator'
+    ELSE 'Other' END AS category
+  FROM f
+)
+SELECT feature, category, count(*) OVER (PARTITION BY category) AS category_features FROM c
+"""
