@@ -94,3 +94,16 @@ def test_replayed_batch_is_not_doubled(spark, tmp_path):
     assert changelog.write_batch(spark.createDataFrame([("y", 7)], schema), table, 2)
     cur = changelog.read_current(spark, table, ["k"], a.schema)
     assert sorted(map(tuple, cur.collect())) == [("x", 5), ("y", 7)]
+
+
+def test_streams_over_a_single_table_file(spark, data_dir, duck):
+    # The table itself is one Parquet file; the jobs stream it as one delivery.
+    got = streams.incremental_ingest_stream(spark, data_dir)
+    assert collect_rows(got) == collect_rows(ingest.ingest_advisory_files(spark, data_dir))
+    assert_same_rows(streams.streaming_list_matches(spark, data_dir), duck.execute(streams.LIST_MATCHES_SQL).df())
+    counts = streams.streaming_status_counts(spark, data_dir)
+    want = (
+        streams.classify_ingested_files(spark, data_dir)
+        .groupBy("segment", "status").agg(F.count(F.lit(1)).alias("records"))
+    )
+    assert collect_rows(counts.select("segment", "status", "records")) == collect_rows(want)

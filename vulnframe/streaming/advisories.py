@@ -33,16 +33,23 @@ from vulnframe.functions.columns import norm_id, parse_date
 from vulnframe.operators import classify as C
 from vulnframe.operators import extract as X
 from vulnframe.operators import ingest as G
+from vulnframe.session import is_dir
 from vulnframe.streaming import changelog
 
 
 def file_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files under ``source`` (a folder or one file) in arrival
-    order. The schema is taken from the files' footers, never inferred from rows."""
+    order. The schema is taken from the files' footers, never inferred from rows.
+    A file stream watches a folder, so a single file is streamed as its folder
+    filtered to that file's name."""
     schema = spark.read.parquet(source).schema
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    if not is_dir(spark, source):
+        folder, _, name = source.rstrip("/").rpartition("/")
+        reader = reader.option("pathGlobFilter", name)
+        source = folder or "."
     return reader.parquet(source)
 
 
