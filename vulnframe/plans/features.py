@@ -13,6 +13,7 @@ from vulnframe.operators import classify as C
 from vulnframe.operators import features as X
 from vulnframe.operators import profile as P
 from vulnframe.plans.advisories import CLASSIFIED_WIDE_SQL
+from vulnframe.session import work_dir
 from vulnframe.sources import tables
 
 PROFILE_COLUMNS = ["cve_id", "year", "vendor", "product", "attack_vector", "base_severity",
@@ -123,9 +124,19 @@ def classified_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.classify(rows, tables.known_exploited(spark, data_dir), keep=["record"] + tables.records(spark, data_dir).columns)
 
 
+def written_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``classified_model_rows`` written once as Parquet under the shared folder and
+    read back. The feature matrix reads these rows in about ten branches; reading
+    a written table lets each branch prune to its own columns instead of
+    re-running the scan, de-duplication and list join, and cuts the lineage."""
+    path = f"{work_dir(spark, 'model_rows')}/rows"
+    classified_model_rows(spark, data_dir).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def feature_matrix_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """(record, segment, label, feature, value, group) for every classified advisory."""
-    rows = classified_model_rows(spark, data_dir)
+    rows = written_model_rows(spark, data_dir)
     long = X.feature_matrix_long(rows)
     return long.join(rows.select("record", "segment", "label"), "record").select(
         "record", "segment", "label", "feature", "value", "group"
@@ -133,7 +144,7 @@ def feature_matrix_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_phase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.feature_phase_counts(X.feature_matrix_long(classified_model_rows(spark, data_dir)))
+    return X.feature_phase_counts(X.feature_matrix_long(written_model_rows(spark, data_dir)))
 
 
 # Reference SQL (DuckDB dialect) for the query above of the same name.
