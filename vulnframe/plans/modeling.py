@@ -48,7 +48,12 @@ def _split_input(spark: SparkSession, data_dir: str) -> DataFrame:
     nj = S.fixed_sample(c.where(F.col("segment") == "non_japan"), D.SAMPLE_SIZE, D.SEED)
     rows = jp.unionByName(nj)
     # A row key that tells repeated rows apart only by their content.
-    return rows.withColumn("_key", F.concat_ws(":", F.col("id"), F.xxhash64(*[F.col(c) for c in rows.columns]).cast("string")))
+    keyed = rows.withColumn("_key", F.concat_ws(":", F.col("id"), F.xxhash64(*[F.col(c) for c in rows.columns]).cast("string")))
+    # Written once: the ranking reads its input twice (bucket counts and rows), and
+    # the classification and sample behind it should run only once.
+    path = f"{work_dir(spark, 'split_input')}/rows"
+    keyed.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = D.SEED) -> DataFrame:
