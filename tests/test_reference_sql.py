@@ -44,6 +44,7 @@ CASES = {
     "contingency_by_label": (features.contingency_by_label, features.CONTINGENCY_BY_LABEL_SQL),
     "status_by_year_wide": (advisories.status_by_year_wide, advisories.STATUS_BY_YEAR_WIDE_SQL),
     "feature_categories": (scores.feature_categories, scores.FEATURE_CATEGORIES_SQL),
+    "days_since_published": (features.days_since_published, features.DAYS_SINCE_PUBLISHED_SQL),
 }
 
 

@@ -303,3 +303,15 @@ WITH c AS (
 SELECT value, count(*) FILTER (WHERE label = 0) AS label_0, count(*) FILTER (WHERE label = 1) AS label_1
 FROM c GROUP BY value
 """
+
+DAYS_SINCE_PUBLISHED_SQL = f"""
+WITH k AS (
+  SELECT cve_id, TRY_CAST(regexp_replace(regexp_replace(date_published, '^\\s+|\\s+$', '', 'g'),
+                                         '(Z|[+-]\\d{{2}}:?\\d{{2}})$', '') AS TIMESTAMP) AS p
+  FROM ({_KEPT_RECORDS_SQL})
+),
+r AS (SELECT coalesce(max(p), TIMESTAMP '2025-01-01 00:00:00') AS ref FROM k)
+SELECT cve_id, CASE WHEN p IS NULL THEN 0
+                    ELSE CAST(floor(date_diff('microsecond', p, r.ref) / 86400000000.0) AS BIGINT) END AS days_since_published
+FROM k, r
+"""
