@@ -45,6 +45,8 @@ CASES = {
     "status_by_year_wide": (advisories.status_by_year_wide, advisories.STATUS_BY_YEAR_WIDE_SQL),
     "feature_categories": (scores.feature_categories, scores.FEATURE_CATEGORIES_SQL),
     "days_since_published": (features.days_since_published, features.DAYS_SINCE_PUBLISHED_SQL),
+    "standardize_numeric": (features.standardize_numeric, features.STANDARDIZE_NUMERIC_SQL),
+    "onehot_long": (features.onehot_long, features.ONEHOT_LONG_SQL),
 }
 
 

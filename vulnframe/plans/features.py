@@ -315,3 +315,54 @@ SELECT cve_id, CASE WHEN p IS NULL THEN 0
                     ELSE CAST(floor(date_diff('microsecond', p, r.ref) / 86400000000.0) AS BIGINT) END AS days_since_published
 FROM k, r
 """
+
+STANDARDIZE_NUMERIC_SQL = f"""
+WITH s AS (
+  SELECT cve_id, year, {_SCORE_SQL} AS score, reference_count,
+    count(*) OVER (PARTITION BY CASE WHEN vendor IS NULL OR vendor IN {MISSING_SQL} THEN 'Unknown' ELSE vendor END)
+      AS vendor_popularity,
+    count(*) OVER (PARTITION BY CASE WHEN product IS NULL OR product IN {MISSING_SQL} THEN 'Unknown' ELSE product END)
+      AS product_popularity
+  FROM ({_KEPT_RECORDS_SQL})
+),
+y AS (SELECT year, median(score) AS m FROM s WHERE year IS NOT NULL GROUP BY year),
+a AS (SELECT median(score) AS m FROM s),
+x AS (
+  SELECT s.cve_id, coalesce(s.score, y.m, a.m, 0.0) AS cvss_score, CAST(s.vendor_popularity AS DOUBLE) AS v,
+    CAST(s.product_popularity AS DOUBLE) AS p, CAST(s.reference_count AS DOUBLE) AS r
+  FROM s LEFT JOIN y ON s.year = y.year, a
+),
+st AS (
+  SELECT avg(cvss_score) AS mc, stddev_pop(cvss_score) AS sc, avg(v) AS mv, stddev_pop(v) AS sv,
+    avg(p) AS mp, stddev_pop(p) AS sp, avg(r) AS mr, stddev_pop(r) AS sr FROM x
+)
+SELECT cve_id,
+  CASE WHEN sc > 0 THEN (cvss_score - mc) / sc ELSE 0.0 END AS cvss_score_z,
+  CASE WHEN sv > 0 THEN (v - mv) / sv ELSE 0.0 END AS vendor_popularity_z,
+  CASE WHEN sp > 0 THEN (p - mp) / sp ELSE 0.0 END AS product_popularity_z,
+  CASE WHEN sr > 0 THEN (r - mr) / sr ELSE 0.0 END AS reference_count_z
+FROM x, st
+"""
+
+
+def _onehot_part(prefix: str, filled: str) -> str:
+    return f"""
+  SELECT cve_id, '{prefix}_' || v AS feature, 1 AS value FROM (
+    SELECT cve_id, {filled} AS v FROM ({_KEPT_RECORDS_SQL})
+  ) WHERE v <> (SELECT min({filled}) FROM ({_KEPT_RECORDS_SQL}))"""
+
+
+_BLANK_UNKNOWN = "CASE WHEN {c} IS NULL OR {c} = '' THEN '{fill}' ELSE {c} END"
+
+ONEHOT_LONG_SQL = " UNION ALL ".join(
+    [
+        _onehot_part("vendor", f"CASE WHEN vendor IS NULL OR vendor IN {MISSING_SQL} THEN 'Unknown' ELSE vendor END"),
+        _onehot_part("product", f"CASE WHEN product IS NULL OR product IN {MISSING_SQL} THEN 'Unknown' ELSE product END"),
+        _onehot_part("severity", _BLANK_UNKNOWN.format(c="base_severity", fill="Unknown")),
+    ]
+    + [
+        _onehot_part(f"cvss_{c}", _BLANK_UNKNOWN.format(c=c, fill="UNKNOWN"))
+        for c in ["attack_vector", "attack_complexity", "privileges_required", "user_interaction",
+                  "confidentiality_impact", "integrity_impact", "availability_impact"]
+    ]
+)
