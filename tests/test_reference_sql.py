@@ -47,6 +47,11 @@ CASES = {
     "days_since_published": (features.days_since_published, features.DAYS_SINCE_PUBLISHED_SQL),
     "standardize_numeric": (features.standardize_numeric, features.STANDARDIZE_NUMERIC_SQL),
     "onehot_long": (features.onehot_long, features.ONEHOT_LONG_SQL),
+    "segment_tag": (advisories.segment_tag, advisories.SEGMENT_TAG_SQL),
+    "fired_rules": (advisories.fired_rules, advisories.FIRED_RULES_SQL),
+    "importance_compare": (scores.importance_compare, scores.IMPORTANCE_COMPARE_SQL),
+    "default_vs_tuned": (scores.default_vs_tuned, scores.DEFAULT_VS_TUNED_SQL),
+    "multihot_top_cwe": (features.multihot_top_cwe, features.MULTIHOT_TOP_CWE_SQL),
 }
 
 

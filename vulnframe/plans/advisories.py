@@ -256,3 +256,47 @@ SELECT *, japan_exploited_kev + japan_has_indicators + japan_not_exploited AS ja
        + non_japan_exploited_kev + non_japan_has_indicators + non_japan_not_exploited) AS japan_pct
 FROM w
 """
+
+
+def _segment_match_sql(c: str) -> str:
+    return (f"coalesce(contains(lower({c}), 'jvn') OR contains(lower({c}), 'jvnv') "
+            f"OR contains(lower({c}), 'jvndb') OR contains(lower({c}), 'jpcert'), false)")
+
+
+# Rows with a non-blank identifier, the input of the per-advisory queries.
+KEPT_RECORDS_SQL = """
+SELECT * FROM advisory_records
+WHERE cve_id IS NOT NULL AND regexp_replace(cve_id, '^\\s+|\\s+$', '', 'g') <> ''
+"""
+
+SEGMENT_TAG_SQL = f"""
+WITH s AS (
+  SELECT cve_id, CASE
+      WHEN {_segment_match_sql('description')} THEN 'description'
+      WHEN {_segment_match_sql('description_html')} THEN 'html'
+      WHEN coalesce(len(list_filter(string_split(reference_urls, '|'), lambda u: {_segment_match_sql('u')})) > 0, false)
+        THEN 'reference'
+    END AS source
+  FROM ({KEPT_RECORDS_SQL})
+)
+SELECT cve_id, CASE WHEN source IS NULL THEN 'non_japan' ELSE 'japan' END AS segment, source FROM s
+"""
+
+FIRED_RULES_SQL = f"""
+WITH f AS (
+  SELECT cve_id,
+    coalesce(contains(lower(description), 'exploit') OR contains(lower(description), 'exploited')
+             OR contains(lower(description), 'active exploitation') OR contains(lower(description), 'in the wild'),
+             false) AS description_keyword,
+    coalesce(CASE WHEN regexp_full_match(regexp_replace(cvss_base_score, '^\\s+|\\s+$', '', 'g'),
+                                         '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?')
+                  THEN TRY_CAST(regexp_replace(cvss_base_score, '^\\s+|\\s+$', '', 'g') AS DOUBLE) >= 9.0 END,
+             false) AS high_cvss
+  FROM ({KEPT_RECORDS_SQL})
+)
+SELECT cve_id, description_keyword, high_cvss,
+  list_filter([CASE WHEN description_keyword THEN 'description_keyword' END, CASE WHEN high_cvss THEN 'high_cvss' END],
+              lambda x: x IS NOT NULL) AS indicators,
+  description_keyword OR high_cvss AS has_indicators
+FROM f
+"""

@@ -12,7 +12,7 @@ from vulnframe.functions.columns import to_number
 from vulnframe.operators import classify as C
 from vulnframe.operators import features as X
 from vulnframe.operators import profile as P
-from vulnframe.plans.advisories import CLASSIFIED_WIDE_SQL
+from vulnframe.plans.advisories import CLASSIFIED_WIDE_SQL, KEPT_RECORDS_SQL
 from vulnframe.session import work_dir
 from vulnframe.sources import tables
 
@@ -159,18 +159,13 @@ SELECT CAST(row_number() OVER (ORDER BY occurrences DESC, cwe_id) AS INTEGER) AS
 FROM c ORDER BY occurrences DESC, cwe_id LIMIT 20
 """
 
-# Rows with a non-blank identifier, the input of the per-advisory reports below.
-_KEPT_RECORDS_SQL = """
-SELECT * FROM advisory_records
-WHERE cve_id IS NOT NULL AND regexp_replace(cve_id, '^\\s+|\\s+$', '', 'g') <> ''
-"""
 
 SCORE_MEDIAN_BY_YEAR_SQL = f"""
 WITH s AS (
   SELECT year, CASE WHEN regexp_full_match(regexp_replace(cvss_base_score, '^\\s+|\\s+$', '', 'g'),
                                            '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?')
                     THEN TRY_CAST(regexp_replace(cvss_base_score, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END AS score
-  FROM ({_KEPT_RECORDS_SQL})
+  FROM ({KEPT_RECORDS_SQL})
 )
 SELECT 'year' AS scope, year, count(score) AS scored, median(score) AS median FROM s GROUP BY year
 UNION ALL
@@ -181,7 +176,7 @@ VENDOR_POPULARITY_SQL = f"""
 WITH v AS (
   SELECT cve_id, CASE WHEN vendor IS NULL OR vendor IN ('', 'n/a', 'N/A', 'NA', 'None', 'null') THEN 'Unknown'
                       ELSE vendor END AS vendor_filled
-  FROM ({_KEPT_RECORDS_SQL})
+  FROM ({KEPT_RECORDS_SQL})
 )
 SELECT cve_id, vendor_filled, count(*) OVER (PARTITION BY vendor_filled) AS vendor_popularity FROM v
 """
@@ -258,13 +253,13 @@ SELECT cve_id,
   + 0.3 * (CASE WHEN attack_complexity = 'LOW' THEN 1 ELSE 0 END)
   + 0.2 * (CASE privileges_required WHEN 'NONE' THEN 1 WHEN 'LOW' THEN 0.5 ELSE 0 END)
   + 0.2 * (CASE WHEN user_interaction = 'NONE' THEN 1 ELSE 0 END) AS cvss_exploitability_score
-FROM ({_KEPT_RECORDS_SQL})
+FROM ({KEPT_RECORDS_SQL})
 """
 
 PRODUCT_POPULARITY_SQL = f"""
 WITH v AS (
   SELECT cve_id, CASE WHEN product IS NULL OR product IN {MISSING_SQL} THEN 'Unknown' ELSE product END AS product_filled
-  FROM ({_KEPT_RECORDS_SQL})
+  FROM ({KEPT_RECORDS_SQL})
 )
 SELECT cve_id, product_filled, count(*) OVER (PARTITION BY product_filled) AS product_popularity FROM v
 """
@@ -287,7 +282,7 @@ FROM b GROUP BY bin, label, lo, w
 """
 
 IMPUTE_MEDIAN_SCORE_SQL = f"""
-WITH s AS (SELECT cve_id, year, {_SCORE_SQL} AS score FROM ({_KEPT_RECORDS_SQL})),
+WITH s AS (SELECT cve_id, year, {_SCORE_SQL} AS score FROM ({KEPT_RECORDS_SQL})),
 y AS (SELECT year, median(score) AS m FROM s WHERE year IS NOT NULL GROUP BY year),  -- a null year has no year median
 a AS (SELECT median(score) AS m FROM s)
 SELECT s.cve_id, s.year, coalesce(s.score, y.m, a.m, 0.0) AS cvss_score,
@@ -308,7 +303,7 @@ DAYS_SINCE_PUBLISHED_SQL = f"""
 WITH k AS (
   SELECT cve_id, TRY_CAST(regexp_replace(regexp_replace(date_published, '^\\s+|\\s+$', '', 'g'),
                                          '(Z|[+-]\\d{{2}}:?\\d{{2}})$', '') AS TIMESTAMP) AS p
-  FROM ({_KEPT_RECORDS_SQL})
+  FROM ({KEPT_RECORDS_SQL})
 ),
 r AS (SELECT coalesce(max(p), TIMESTAMP '2025-01-01 00:00:00') AS ref FROM k)
 SELECT cve_id, CASE WHEN p IS NULL THEN 0
@@ -323,7 +318,7 @@ WITH s AS (
       AS vendor_popularity,
     count(*) OVER (PARTITION BY CASE WHEN product IS NULL OR product IN {MISSING_SQL} THEN 'Unknown' ELSE product END)
       AS product_popularity
-  FROM ({_KEPT_RECORDS_SQL})
+  FROM ({KEPT_RECORDS_SQL})
 ),
 y AS (SELECT year, median(score) AS m FROM s WHERE year IS NOT NULL GROUP BY year),
 a AS (SELECT median(score) AS m FROM s),
@@ -348,8 +343,8 @@ FROM x, st
 def _onehot_part(prefix: str, filled: str) -> str:
     return f"""
   SELECT cve_id, '{prefix}_' || v AS feature, 1 AS value FROM (
-    SELECT cve_id, {filled} AS v FROM ({_KEPT_RECORDS_SQL})
-  ) WHERE v <> (SELECT min({filled}) FROM ({_KEPT_RECORDS_SQL}))"""
+    SELECT cve_id, {filled} AS v FROM ({KEPT_RECORDS_SQL})
+  ) WHERE v <> (SELECT min({filled}) FROM ({KEPT_RECORDS_SQL}))"""
 
 
 _BLANK_UNKNOWN = "CASE WHEN {c} IS NULL OR {c} = '' THEN '{fill}' ELSE {c} END"
@@ -366,3 +361,15 @@ ONEHOT_LONG_SQL = " UNION ALL ".join(
                   "confidentiality_impact", "integrity_impact", "availability_impact"]
     ]
 )
+
+MULTIHOT_TOP_CWE_SQL = f"""
+WITH top AS ({TOP_CWE_TOKENS_SQL}),
+r AS (
+  SELECT cve_id, list_transform(string_split(coalesce(cwe_ids, ''), '|'),
+                                lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')) AS ids
+  FROM ({KEPT_RECORDS_SQL})
+)
+SELECT r.cve_id, 'has_cwe_' || translate(top.cwe_id, '- ', '__') AS feature,
+  CASE WHEN list_contains(r.ids, top.cwe_id) THEN 1 ELSE 0 END AS value
+FROM r, top
+"""

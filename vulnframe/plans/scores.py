@@ -275,3 +275,40 @@ c AS (
 )
 SELECT feature, category, count(*) OVER (PARTITION BY category) AS category_features FROM c
 """
+
+IMPORTANCE_COMPARE_SQL = f"""
+WITH f AS (SELECT DISTINCT * FROM feature_importance),
+a AS (SELECT run_id, model, feature, importance FROM f WHERE segment = 'japan'),
+b AS (SELECT run_id, model, feature, importance FROM f WHERE segment = 'non_japan'),
+j AS (
+  SELECT coalesce(a.run_id, b.run_id) AS run_id, coalesce(a.model, b.model) AS model,
+    coalesce(a.feature, b.feature) AS feature, coalesce(a.importance, 0.0) AS japan, coalesce(b.importance, 0.0) AS non_japan
+  FROM a FULL OUTER JOIN b ON a.run_id = b.run_id AND a.model = b.model AND a.feature = b.feature
+),
+c AS ({FEATURE_CATEGORIES_SQL})
+SELECT j.run_id, j.model, j.feature, japan, non_japan, japan - non_japan AS difference,
+  abs(japan - non_japan) AS abs_difference,
+  CASE WHEN non_japan > 0 THEN japan / non_japan WHEN japan > 0 THEN japan / 0.0001 ELSE 1.0 END AS ratio, c.category
+FROM j LEFT JOIN c ON j.feature = c.feature
+"""
+
+DEFAULT_VS_TUNED_SQL = """
+WITH t AS (SELECT DISTINCT * FROM tuning_trials WHERE finished_at IS NOT NULL),
+latest AS (SELECT *, row_number() OVER (PARTITION BY trial_id, fold ORDER BY started_at DESC) AS r FROM t),
+m AS (
+  SELECT run_id, segment, model, trial_id, search, avg(roc_auc) AS auc, avg(f1) AS f1, avg(accuracy) AS acc,
+    avg(precision) AS prec, avg(recall) AS rec
+  FROM latest WHERE r = 1 GROUP BY run_id, segment, model, trial_id, search
+),
+d AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id, segment, model ORDER BY trial_id) AS k FROM m WHERE search = 'default'
+),
+u AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id, segment, model ORDER BY auc DESC, trial_id) AS k
+  FROM m WHERE search <> 'default'
+)
+SELECT d.run_id, d.segment, d.model, d.trial_id AS default_trial, u.trial_id AS tuned_trial,
+  d.auc AS default_roc_auc, u.auc AS tuned_roc_auc, u.auc - d.auc AS delta_roc_auc, u.f1 - d.f1 AS delta_f1,
+  u.acc - d.acc AS delta_accuracy, u.prec - d.prec AS delta_precision, u.rec - d.rec AS delta_recall
+FROM d JOIN u ON d.run_id = u.run_id AND d.segment = u.segment AND d.model = u.model AND d.k = 1 AND u.k = 1
+"""
