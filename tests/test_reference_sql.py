@@ -52,6 +52,10 @@ CASES = {
     "importance_compare": (scores.importance_compare, scores.IMPORTANCE_COMPARE_SQL),
     "default_vs_tuned": (scores.default_vs_tuned, scores.DEFAULT_VS_TUNED_SQL),
     "multihot_top_cwe": (features.multihot_top_cwe, features.MULTIHOT_TOP_CWE_SQL),
+    "importance_category_rollup": (scores.importance_category_rollup, scores.IMPORTANCE_CATEGORY_ROLLUP_SQL),
+    "favoured_features": (scores.favoured_features, scores.FAVOURED_FEATURES_SQL),
+    "importance_unique_top50": (scores.importance_unique_top50, scores.IMPORTANCE_UNIQUE_TOP50_SQL),
+    "ensemble_importance": (scores.ensemble_importance, scores.ENSEMBLE_IMPORTANCE_SQL),
 }
 
 

@@ -312,3 +312,60 @@ SELECT d.run_id, d.segment, d.model, d.trial_id AS default_trial, u.trial_id AS
   u.acc - d.acc AS delta_accuracy, u.prec - d.prec AS delta_precision, u.rec - d.rec AS delta_recall
 FROM d JOIN u ON d.run_id = u.run_id AND d.segment = u.segment AND d.model = u.model AND d.k = 1 AND u.k = 1
 """
+
+IMPORTANCE_CATEGORY_ROLLUP_SQL = f"""
+SELECT run_id, model, category, sum(japan) AS japan, sum(non_japan) AS non_japan, sum(difference) AS difference
+FROM ({IMPORTANCE_COMPARE_SQL}) GROUP BY run_id, model, category
+"""
+
+FAVOURED_FEATURES_SQL = f"""
+WITH c AS ({IMPORTANCE_COMPARE_SQL}),
+j AS (
+  SELECT run_id, model, 'japan' AS side,
+    CAST(row_number() OVER (PARTITION BY run_id, model ORDER BY difference DESC, feature) AS INTEGER) AS rank,
+    feature, difference
+  FROM c WHERE difference > 0
+),
+n AS (
+  SELECT run_id, model, 'non_japan' AS side,
+    CAST(row_number() OVER (PARTITION BY run_id, model ORDER BY difference, feature) AS INTEGER) AS rank,
+    feature, difference
+  FROM c WHERE difference < 0
+)
+SELECT * FROM j WHERE rank <= 15 UNION ALL SELECT * FROM n WHERE rank <= 15
+"""
+
+IMPORTANCE_UNIQUE_TOP50_SQL = """
+WITH f AS (SELECT DISTINCT * FROM feature_importance),
+t AS (
+  SELECT *, row_number() OVER (PARTITION BY run_id, segment, model ORDER BY importance DESC, feature) AS rank FROM f
+),
+top AS (SELECT run_id, segment, model, feature, importance FROM t WHERE rank <= 50),
+one AS (
+  SELECT a.run_id, a.model, a.feature, a.segment AS only_in, a.importance
+  FROM top a
+  WHERE NOT EXISTS (SELECT 1 FROM top b WHERE b.run_id = a.run_id AND b.model = a.model AND b.feature = a.feature
+                    AND b.segment <> a.segment)
+    AND EXISTS (SELECT 1 FROM f o WHERE o.run_id = a.run_id AND o.model = a.model AND o.segment <> a.segment
+                AND o.segment IN ('japan', 'non_japan'))
+)
+SELECT one.run_id, one.model, one.feature, one.only_in, one.importance, coalesce(o.importance, 0.0) AS other_importance
+FROM one LEFT JOIN f o ON o.run_id = one.run_id AND o.model = one.model AND o.feature = one.feature
+  AND o.segment <> one.only_in
+WHERE one.only_in IN ('japan', 'non_japan')
+"""
+
+ENSEMBLE_IMPORTANCE_SQL = """
+WITH f AS (SELECT DISTINCT * FROM feature_importance),
+s AS (SELECT run_id, segment, model, sum(importance) AS total FROM f GROUP BY run_id, segment, model),
+used AS (SELECT * FROM s WHERE total > 0),
+n AS (SELECT run_id, segment, count(*) AS bases FROM used GROUP BY run_id, segment),
+m AS (
+  SELECT f.run_id, f.segment, f.feature, sum(f.importance / u.total) / any_value(n.bases) AS mean
+  FROM f JOIN used u USING (run_id, segment, model) JOIN n USING (run_id, segment)
+  GROUP BY f.run_id, f.segment, f.feature
+)
+SELECT m.run_id, m.segment, m.feature, m.mean / sum(m.mean) OVER (PARTITION BY m.run_id, m.segment) AS importance,
+  CAST(n.bases AS INTEGER) AS bases
+FROM m JOIN n USING (run_id, segment)
+"""
