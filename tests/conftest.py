@@ -71,6 +71,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)  # compare instants as naive UTC
     if isinstance(v, datetime.datetime) and v.time() == datetime.time(0):
         v = v.date()  # DuckDB hands DATE columns to pandas as midnight timestamps
     if isinstance(v, datetime.date):

@@ -56,6 +56,9 @@ CASES = {
     "favoured_features": (scores.favoured_features, scores.FAVOURED_FEATURES_SQL),
     "importance_unique_top50": (scores.importance_unique_top50, scores.IMPORTANCE_UNIQUE_TOP50_SQL),
     "ensemble_importance": (scores.ensemble_importance, scores.ENSEMBLE_IMPORTANCE_SQL),
+    "composite_importance": (scores.composite_importance, scores.COMPOSITE_IMPORTANCE_SQL),
+    "importance_fallback": (scores.importance_fallback, scores.IMPORTANCE_FALLBACK_SQL),
+    "tuning_resume_plan": (scores.tuning_resume_plan, scores.TUNING_RESUME_PLAN_SQL),
 }
 
 

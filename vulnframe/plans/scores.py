@@ -369,3 +369,53 @@ SELECT m.run_id, m.segment, m.feature, m.mean / sum(m.mean) OVER (PARTITION BY m
   CAST(n.bases AS INTEGER) AS bases
 FROM m JOIN n USING (run_id, segment)
 """
+
+COMPOSITE_IMPORTANCE_SQL = """
+WITH f AS (SELECT DISTINCT * FROM feature_importance),
+s AS (
+  SELECT run_id, segment, model, feature,
+    CASE WHEN max(importance) OVER w = min(importance) OVER w THEN 0.0
+         ELSE (importance - min(importance) OVER w) / (max(importance) OVER w - min(importance) OVER w) END AS scaled
+  FROM f WINDOW w AS (PARTITION BY run_id, segment, model)
+),
+c AS (
+  SELECT run_id, segment, feature, avg(scaled) AS composite, CAST(count(DISTINCT model) AS INTEGER) AS models
+  FROM s GROUP BY run_id, segment, feature
+),
+r AS (
+  SELECT run_id, segment,
+    CAST(row_number() OVER (PARTITION BY run_id, segment ORDER BY composite DESC, feature) AS INTEGER) AS rank,
+    feature, composite, models
+  FROM c
+)
+SELECT * FROM r WHERE rank <= 20
+"""
+
+IMPORTANCE_FALLBACK_SQL = """
+WITH f AS (SELECT DISTINCT * FROM feature_importance),
+lists AS (SELECT DISTINCT run_id, segment, model FROM f),
+models AS (SELECT DISTINCT run_id, segment, model FROM model_scores),
+src AS (
+  SELECT m.run_id, m.segment, m.model,
+    CASE WHEN EXISTS (SELECT 1 FROM lists l WHERE l.run_id = m.run_id AND l.segment = m.segment AND l.model = m.model)
+           THEN m.model
+         WHEN EXISTS (SELECT 1 FROM lists l WHERE l.run_id = m.run_id AND l.segment = m.segment
+                      AND l.model = 'random_forest') THEN 'random_forest'
+         WHEN EXISTS (SELECT 1 FROM lists l WHERE l.run_id = m.run_id AND l.segment = m.segment
+                      AND l.model = 'gradient_boosting') THEN 'gradient_boosting'
+         WHEN EXISTS (SELECT 1 FROM lists l WHERE l.run_id = m.run_id AND l.segment = m.segment
+                      AND l.model = 'xgboost') THEN 'xgboost'
+    END AS source
+  FROM models m
+)
+SELECT s.run_id, s.segment, s.model, s.source, s.source <> s.model AS borrowed, f.feature, f.importance
+FROM src s JOIN f ON f.run_id = s.run_id AND f.segment = s.segment AND f.model = s.source
+"""
+
+TUNING_RESUME_PLAN_SQL = """
+SELECT trial_id, fold, any_value(run_id) AS run_id, any_value(segment) AS segment, any_value(model) AS model,
+  any_value(params) AS params, count(DISTINCT started_at) AS attempts, max(started_at) AS last_started
+FROM tuning_trials
+GROUP BY trial_id, fold
+HAVING count(finished_at) = 0
+"""
