@@ -59,6 +59,7 @@ CASES = {
     "composite_importance": (scores.composite_importance, scores.COMPOSITE_IMPORTANCE_SQL),
     "importance_fallback": (scores.importance_fallback, scores.IMPORTANCE_FALLBACK_SQL),
     "tuning_resume_plan": (scores.tuning_resume_plan, scores.TUNING_RESUME_PLAN_SQL),
+    "normalize_flat_records": (advisories.normalize_flat_records, advisories.NORMALIZE_FLAT_RECORDS_SQL),
 }
 
 

@@ -300,3 +300,26 @@ SELECT cve_id, description_keyword, high_cvss,
   description_keyword OR high_cvss AS has_indicators
 FROM f
 """
+
+
+def _missing_null_sql(c: str) -> str:
+    return f"CASE WHEN {c} IN ('', 'n/a', 'N/A', 'NA', 'None', 'null') THEN NULL ELSE {c} END"
+
+
+def _packed_sql(c: str) -> str:
+    parts = f"list_filter(string_split({_missing_null_sql(c)}, '|'), lambda x: x <> '')"
+    return f"CASE WHEN len({parts}) > 0 THEN {parts} END"
+
+
+NORMALIZE_FLAT_RECORDS_SQL = f"""
+SELECT {_missing_null_sql('cve_id')} AS cve_id, year, {_missing_null_sql('vendor')} AS vendor,
+  {_missing_null_sql('product')} AS product, {_packed_sql('cwe_ids')} AS cwe_ids,
+  {_packed_sql('reference_urls')} AS reference_urls, {_packed_sql('reference_tags')} AS reference_tags,
+  CASE WHEN regexp_full_match(regexp_replace(cvss_base_score, '^\\s+|\\s+$', '', 'g'),
+                              '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?')
+       THEN TRY_CAST(regexp_replace(cvss_base_score, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END AS cvss_score,
+  TRY_CAST(regexp_replace(regexp_replace(date_published, '^\\s+|\\s+$', '', 'g'), '(Z|[+-]\\d{{2}}:?\\d{{2}})$', '')
+           AS TIMESTAMP) AS published,
+  {_missing_null_sql('base_severity')} AS base_severity, {_missing_null_sql('attack_vector')} AS attack_vector
+FROM advisory_records
+"""
