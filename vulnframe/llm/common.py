@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vulnframe.session import work_dir
 
@@ -27,3 +28,8 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = work_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def extended(schema: StructType, columns: str) -> StructType:
+    """A schema with more columns, given as in ``a long, b array<binary>``."""
+    return StructType([*schema.fields, *StructType.fromDDL(columns).fields])

@@ -156,3 +156,9 @@ def judge(docs: DataFrame, *keep: str) -> DataFrame:
     judged = measured.join(limits, same, "left")
     kept = ~F.col("base_failed") & F.coalesce(within, F.lit(True))
     return judged.withColumn("kept", kept).drop("__limit")
+
+
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that pass, with all their columns."""
+    whole_row = F.struct(*[docs[c] for c in docs.columns])
+    return judge(docs.withColumn("__row", whole_row), "__row").where("kept").select("__row.*")

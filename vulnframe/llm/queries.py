@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnframe.llm import mixing, packing, personal_data, quality_rules, quality_score, url_filter
+from vulnframe.llm import (
+    language_model,
+    mixing,
+    nearest,
+    packing,
+    personal_data,
+    quality_rules,
+    quality_score,
+    similar_texts,
+    toxicity,
+    url_filter,
+)
 
 #: Host, path and action of the rules for crawled pages.
 PAGE_RULES = [
@@ -96,3 +107,35 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(written(*kinds), 256).alias("base_sha256"),
         written(*kinds, "learned").alias("spans"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be poor and to be toxic; a fifth is held out of fitting."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("poor"), "toxic")
+    chain = toxicity.fit(docs.where(~_in_fold(5, 0)).join(labels, "doc_id"), ["poor", "toxic"])
+    return toxicity.score(docs, chain).select(
+        "doc_id",
+        _in_fold(5, 0).alias("held_out"),
+        F.col("poor").alias("poor_score"),
+        F.col("toxic").alias("score"),
+        (F.col("toxic") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each document, by word counts and by the neural model; a
+    seventh of the documents is held out of training."""
+    scored = language_model.score(_table(spark, data_dir, "documents"), ~_in_fold(7, 2))
+    held_out = (~F.col("in_training")).alias("held_out")
+    return scored.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return nearest.search(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word runs."""
+    return similar_texts.similar_groups(_table(spark, data_dir, "documents"), words=4, percent=85)
