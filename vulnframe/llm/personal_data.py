@@ -118,10 +118,13 @@ def find(docs: DataFrame, **bootstrap: float) -> DataFrame:
     """
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     identifiers = _matches("id", "text rlike '[0-9]'", IDENTIFIER, "true", before=True)
-    searched = rows.select("doc_id", "key", *[c.alias(k) for k, c in base_spans().items()], identifiers.alias("words"))
-    is_seed = "exists(concat(email, ip, card, phone), s -> s.start < w.end and s.end > w.start)"
-    flagged = f"transform(words, w -> struct(w.start as start, w.end as end, w.word as word, lower(w.context) as context, {is_seed} as is_seed))"
-    found = stored(searched.withColumn("words", F.expr(flagged)), "personal_data/found")
+    searched = rows.select("*", *[c.alias(k) for k, c in base_spans().items()], identifiers.alias("words"))
+    seeds = "filter(concat(email, ip, card, phone), s -> s.start < w.end and s.end > w.start)"
+    flagged = f"""transform(transform(words, w -> struct(w, get({seeds}, 0) as seed)), x -> struct(
+        x.w.start as start, x.w.end as end, lower(x.w.context) as context, x.seed is not null as is_seed,
+        case when x.seed is null then x.w.word
+          else substring(text, cast(x.seed.start + 1 as int), cast(x.seed.end - x.seed.start as int)) end as word))"""
+    found = stored(searched.withColumn("words", F.expr(flagged)).drop("text"), "personal_data/found")
 
     words = found.select("key", F.explode("words").alias("w")).select("key", "w.*")
     contexts = trusted_contexts(words.select("context", "word", "is_seed"), **bootstrap)
