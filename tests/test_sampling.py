@@ -17,8 +17,7 @@ def test_fixed_sample_size_and_repeatability(spark, data_dir):
     assert {r["segment"] for r in rows} <= {"non_japan"}
     b = modeling.fixed_sample(spark, data_dir, n=100, seed=7).collect()
     assert Counter(map(tuple, rows)) == Counter(map(tuple, b))
-    # Above the top-n bound the sample is cut by distributed ranks; asking for more
-    # rows than there are returns every row once.
+    # Asking for more rows than there are returns every row once.
     everything = modeling.fixed_sample(spark, data_dir, n=10**9, seed=7).collect()
     assert len(everything) == kept
 
@@ -27,15 +26,9 @@ def test_large_sample_takes_smallest_hashes(spark):
     from vulnframe.operators import sampling as S
 
     rows = spark.range(5000).selectExpr("cast(id as string) as record")
-    small = {r["record"] for r in S.fixed_sample(rows, 3000, seed=3, hash_cols=["record"]).collect()}
-    old = S.TOP_N_LIMIT
-    try:
-        S.TOP_N_LIMIT = 10
-        ranked = [r["record"] for r in S.fixed_sample(rows, 3000, seed=3, hash_cols=["record"]).collect()]
-    finally:
-        S.TOP_N_LIMIT = old
-    assert len(ranked) == len(set(ranked)) == 3000
-    assert set(ranked) == small
+    sample = S.fixed_sample(rows, 3000, seed=3, hash_cols=["record"])
+    smallest = rows.withColumn("u", S.uniform(3, "record")).orderBy("u").limit(3000)
+    assert sorted(r["record"] for r in sample.collect()) == sorted(r["record"] for r in smallest.collect())
 
 
 def test_stratified_split_shares(spark, data_dir):

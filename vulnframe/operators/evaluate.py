@@ -213,3 +213,34 @@ def ensemble_vs_best(auc: DataFrame) -> DataFrame:
         "run_id", "segment", "ensemble", "ensemble_auc", "best_single", "best_single_auc",
         (F.col("ensemble_auc") - F.col("best_single_auc")).alias("delta"),
     )
+
+
+def threshold_sweep(scores: DataFrame) -> DataFrame:
+    """Confusion counts, precision, recall and F1 at every distinct score of a run,
+    segment and model, rows at or above the score being predicted positive.
+
+    Rows are first counted per distinct score. The counts above a score are a running sum,
+    taken inside score buckets and over the totals of the buckets above, so no task holds
+    the scores of a whole group."""
+    s = F.col("score").cast("double") + F.lit(0.0)  # -0.0 becomes 0.0
+    per_score = clean_scores(scores).groupBy(*GROUP, s.alias("threshold")).agg(
+        F.sum((F.col("label") == 1).cast("long")).alias("pos"), F.sum((F.col("label") == 0).cast("long")).alias("neg")
+    )
+    bucketed = per_score.withColumn("bucket", F.floor(F.col("threshold") * AUC_BUCKETS))
+    above = Window.partitionBy(*GROUP).orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    totals = bucketed.groupBy(*GROUP, "bucket").agg(F.sum("pos").alias("p"), F.sum("neg").alias("n"))
+    everything = Window.partitionBy(*GROUP)
+    offsets = totals.select(
+        *GROUP, "bucket",
+        F.coalesce(F.sum("p").over(above), F.lit(0)).alias("pos_above"),
+        F.coalesce(F.sum("n").over(above), F.lit(0)).alias("neg_above"),
+        F.sum("p").over(everything).alias("positives"),
+    )
+    inside = Window.partitionBy(*GROUP, "bucket").orderBy(F.desc("threshold"))
+    counts = (
+        bucketed.withColumns({"p": F.sum("pos").over(inside), "n": F.sum("neg").over(inside)})
+        .join(offsets, [*GROUP, "bucket"])
+        .withColumns({"tp": F.col("pos_above") + F.col("p"), "fp": F.col("neg_above") + F.col("n")})
+        .withColumns({"fn": F.col("positives") - F.col("tp"), "tn": F.lit(0)})
+    )
+    return threshold_metrics(counts).select(*GROUP, "threshold", "tp", "fp", "fn", "precision", "recall", "f1")

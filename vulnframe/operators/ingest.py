@@ -86,7 +86,7 @@ def quarantine_bad_files(files: DataFrame) -> DataFrame:
 
 def advisory_revisions(files: DataFrame) -> DataFrame:
     """Per advisory id: deliveries, distinct bodies, first/last delivery time and the
-    score of the earliest and latest delivery."""
+    score of the earliest and latest delivery (of several at one time, the greatest body)."""
     d = good_documents(files).select(
         "modified", "body",
         F.col("doc.cveMetadata.cveId").alias("cve_id"),
@@ -98,7 +98,7 @@ def advisory_revisions(files: DataFrame) -> DataFrame:
         F.count_distinct("body").alias("distinct_bodies"),
         F.min("modified").alias("first_modified"),
         F.max("modified").alias("last_modified"),
-        F.min_by("cvss_base_score", order).alias("first_score"),
+        F.max_by("cvss_base_score", F.struct(-F.unix_micros("modified"), F.col("body"))).alias("first_score"),
         F.max_by("cvss_base_score", order).alias("last_score"),
     )
 

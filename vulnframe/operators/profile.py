@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vulnframe.functions.columns import fill_missing, is_blank, missing_to_null, safe_div, split_trimmed, to_number
+from vulnframe.functions.columns import fill_missing, is_blank, missing_to_null, parse_utc, safe_div, split_trimmed, to_number
 
 DIMENSIONS = ["vendor", "product", "year", "attack_vector", "base_severity", "assigner_short_name"]
 
@@ -66,12 +66,13 @@ def distinct_counts(classified: DataFrame, cols: Sequence[str] = ("vendor", "pro
     return out
 
 
-def approx_distinct_counts(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct vendors and products per year."""
+def approx_distinct_counts(records: DataFrame, log2_registers: int = 14) -> DataFrame:
+    """HyperLogLog estimates of distinct vendors and products per year, exact while the
+    numbers are small."""
     r = records.where(~is_blank(F.col("cve_id")) & F.col("year").isNotNull())
     return r.groupBy("year").agg(
-        F.approx_count_distinct(missing_to_null(F.col("vendor")), rsd).alias("distinct_vendors"),
-        F.approx_count_distinct(missing_to_null(F.col("product")), rsd).alias("distinct_products"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(missing_to_null(F.col("vendor")), log2_registers)).alias("distinct_vendors"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(missing_to_null(F.col("product")), log2_registers)).alias("distinct_products"),
     )
 
 
@@ -219,3 +220,59 @@ def dataset_summary(records: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.array_sort(F.collect_set("year")).alias("years"),
     ).select("records", "years", F.lit(ncols).cast("int").alias("columns"))
+
+
+def vendor_year_trend(classified: DataFrame) -> DataFrame:
+    """Positive rate of every vendor, segment and year, and what the vendor adds to the
+    rate of its segment and year. ``classified`` carries vendor. Vendors are ranked by
+    rows; only the table of one row per vendor is sorted."""
+    rows = classified.where(F.col("year").isNotNull()).withColumn("vendor", fill_missing(F.col("vendor")))
+    cells = rows.groupBy("vendor", "segment", "year").agg(
+        F.count(F.lit(1)).alias("records"), F.sum(F.col("label").cast("long")).alias("positives")
+    )
+    vendors = cells.groupBy("vendor").agg(F.sum("records").alias("n"))
+    rank = F.row_number().over(Window.orderBy(F.desc("n"), "vendor")).cast("int")
+    totals = cells.groupBy("segment", "year").agg(F.sum("records").alias("total"))
+    return (
+        cells.join(vendors.select("vendor", rank.alias("vendor_rank")), "vendor")
+        .join(totals, ["segment", "year"])
+        .select(
+            "vendor", "segment", "year", "vendor_rank", "records", "positives",
+            (F.col("positives") / F.col("records")).alias("rate"),
+            (F.col("positives") / F.col("total")).alias("contribution"),
+        )
+    )
+
+
+def assigner_profile(classified: DataFrame) -> DataFrame:
+    """Advisories, positives and Japan share of each assigning organisation.
+    ``classified`` carries assigner_org_id and assigner_short_name."""
+    org = fill_missing(F.col("assigner_org_id"))
+    g = classified.groupBy(org.alias("assigner_org_id")).agg(
+        F.min(missing_to_null(F.col("assigner_short_name"))).alias("short_name"),
+        F.count(F.lit(1)).alias("records"),
+        F.sum(F.col("label").cast("long")).alias("positives"),
+        F.sum((F.col("segment") == "japan").cast("long")).alias("japan_records"),
+    )
+    return g.select(
+        "assigner_org_id",
+        F.when(F.col("assigner_org_id") != "Unknown", F.col("short_name")).alias("short_name"),
+        "records", "positives", (F.col("positives") / F.col("records")).alias("rate"),
+        "japan_records", (F.col("japan_records") / F.col("records")).alias("japan_share"),
+    )
+
+
+def list_lag_days(current: DataFrame, listed: DataFrame) -> DataFrame:
+    """Days from publication to the first listing, per segment. ``current`` has one row per
+    advisory with its segment, ``listed`` one row per id with first_added."""
+    lag = F.date_diff("first_added", F.to_date(parse_utc(F.col("date_published"))))
+    rows = current.join(listed.select("id", "first_added"), "id").select("segment", lag.cast("long").alias("lag"))
+    return rows.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("listed"),
+        F.count("lag").alias("dated"),
+        F.count_if(F.col("lag") < 0).alias("early"),
+        F.min("lag").alias("min_days"),
+        F.median("lag").alias("median_days"),
+        F.avg("lag").alias("mean_days"),
+        F.max("lag").alias("max_days"),
+    )

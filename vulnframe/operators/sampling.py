@@ -47,24 +47,12 @@ def class_rank(df: DataFrame, keys: Sequence[str], u: str, tie: str, buckets: in
     )
 
 
-# Largest sample taken as a top-n (each task keeps n candidates, one task merges
-# them); larger samples are cut by exact distributed ranks instead.
-TOP_N_LIMIT = 100_000
-
-
 def fixed_sample(rows: DataFrame, n: int = 6000, seed: int = 42, hash_cols: Sequence[str] | None = None) -> DataFrame:
-    """Exactly min(n, rows) rows, each row equally likely, repeatable for a seed:
-    the n rows with the smallest seeded hash of their content.
-
-    Up to ``TOP_N_LIMIT`` rows this is a top-n, so only n candidates per task
-    reach the final merge. Larger samples rank every row by its hash with
-    ``class_rank`` (bucketed, so no task sorts more than one bucket) and keep
-    ranks 1..n."""
-    cols = list(hash_cols or rows.columns)
-    u = rows.withColumn("_u", uniform(seed, *cols))
-    if n <= TOP_N_LIMIT:
-        return u.orderBy("_u", *cols).limit(n).drop("_u")
-    keyed = u.withColumn("_t", F.xxhash64(F.lit(seed + 1), *[F.col(c) for c in cols])).withColumn("_k", F.lit(0))
+    """Exactly min(n, rows) rows, each row equally likely, repeatable for a seed: the n
+    rows with the smallest seeded hash of their content. ``class_rank`` ranks them in
+    buckets, so no task sorts more than one bucket, whatever the size of the sample."""
+    cols = [F.col(c) for c in hash_cols or rows.columns]
+    keyed = rows.withColumns({"_u": uniform(seed, *cols), "_t": F.xxhash64(F.lit(seed + 1), *cols), "_k": F.lit(0)})
     ranked = class_rank(keyed, ["_k"], "_u", "_t")
     return ranked.where(F.col("rank") <= n).drop("_u", "_t", "_k", "rank")
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnframe.operators import classify as C
-from vulnframe.operators import cube
+from vulnframe.operators import cube, profile
 from vulnframe.operators import records as R
 from vulnframe.plans.storage import read_latest, write_version
 from vulnframe.session import shared_dir, work_dir
@@ -125,6 +125,24 @@ def current_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def vendor_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a few vendors drive the gap between the segments' positive rates."""
+    recs, kev = tables.records(spark, data_dir), tables.known_exploited(spark, data_dir)
+    return profile.vendor_year_trend(C.classify_with(recs, kev, ["year", "vendor"]))
+
+
+def assigner_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each assigning organisation published, and how much of it is positive."""
+    recs, kev = tables.records(spark, data_dir), tables.known_exploited(spark, data_dir)
+    return profile.assigner_profile(C.classify_with(recs, kev, ["assigner_org_id", "assigner_short_name"]))
+
+
+def list_lag_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long advisories of each segment take to reach the known-exploited list."""
+    current = C.with_segment(R.current_records(tables.records(spark, data_dir)))
+    return profile.list_lag_days(current, kev_list_clean(spark, data_dir))
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their own
 # names) that states what the queries above return; the tests compare them.
 

@@ -22,6 +22,11 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.roc_auc(tables.model_scores(spark, data_dir))
 
 
+def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 at every possible threshold, for choosing one."""
+    return E.threshold_sweep(tables.model_scores(spark, data_dir))
+
+
 def error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.error_rates(tables.model_scores(spark, data_dir))
 

@@ -23,9 +23,9 @@ def english_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return TX.english_tokens(tables.records(spark, data_dir))
 
 
-def tfidf_terms(spark: SparkSession, data_dir: str, max_terms: int = 5000) -> DataFrame:
+def tfidf_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary over the tokens of every advisory description."""
-    return TX.tfidf_terms(TX.english_tokens(tables.records(spark, data_dir)), max_terms)
+    return TX.tfidf_terms(TX.english_tokens(tables.records(spark, data_dir)))
 
 
 def term_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

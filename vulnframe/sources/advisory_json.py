@@ -39,7 +39,7 @@ containers STRUCT<
 {CORRUPT} STRING
 """
 
-PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
 
 
 def parsed_doc(body: Column) -> Column:
