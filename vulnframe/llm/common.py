@@ -33,3 +33,13 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 def extended(schema: StructType, columns: str) -> StructType:
     """A schema with more columns, given as in ``a long, b array<binary>``."""
     return StructType([*schema.fields, *StructType.fromDDL(columns).fields])
+
+
+def hashed_sample(df: DataFrame, place: Column, most: int) -> DataFrame:
+    """About ``most`` rows of ``df``, or all if there are fewer, chosen by the hash ``place``.
+
+    A filter picks them, so no task and no driver ever holds more than the sample, as it
+    would with a sort and a limit.
+    """
+    rows, slots = df.count(), 1 << 40
+    return df if rows <= most else df.where(F.pmod(place, F.lit(slots)) < int(slots * most / rows))

@@ -170,9 +170,20 @@ def count_words(docs: DataFrame, training: Column) -> DataFrame:
 
 
 def build_vocabulary(counted: DataFrame, texts: int, frequent: int = 200_000) -> Vocabulary:
-    """The ``frequent`` most frequent words and, for the others, totals by group. Both are
-    bounded, whatever the corpus; ties are broken by the words themselves."""
-    top = counted.orderBy(F.desc("n"), "word").limit(frequent).select("word", "c").toPandas()
+    """The most frequent words, ``frequent`` at most, and totals by group for the others.
+
+    Both are bounded, whatever the corpus: the words are counted by the logarithm of their
+    frequency first, and only the levels that fit are fetched.
+    """
+    level = F.floor(F.log("n") * 50)
+    least, fit = 1 << 30, 0
+    for n, words in counted.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        fit += words
+        if fit > frequent:
+            break
+        least = n
+    top = counted.where(level >= least).select("word", "c", "n").toPandas()
+    top = top.sort_values(["n", "word"], ascending=[False, True])
     group = F.crc32(F.substring("word", -ENDING, ENDING)) % GROUPS
     totals = counted.groupBy(group.alias("g")).agg(F.sum("c").alias("c"), F.sum((F.col("c") > 0).cast("long")).alias("v"))
     tokens, kinds = np.zeros(GROUPS), np.zeros(GROUPS)

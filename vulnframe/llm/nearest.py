@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vulnframe.llm.common import extended, stored
+from vulnframe.llm.common import extended, hashed_sample, stored
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -142,7 +142,7 @@ def search(
     queries by them. The score is the inner product in double precision, ties go to the
     smaller vec_id. Unusable vectors take no part, neither do null ids; repeated rows count
     once. With fewer other rows than ``near``, all are returned. The centroids are fitted
-    on ``sample`` vectors, every vector is indexed.
+    on about ``sample`` vectors, every vector is indexed.
     """
     rows = vectors.where("vec_id IS NOT NULL").where(usable(F.col("embedding"))).select("vec_id", "embedding")
     rows = rows.withColumn("is_query", is_query)
@@ -164,7 +164,7 @@ def search(
     if count == 0:
         return empty
 
-    chosen = distinct.orderBy(F.xxhash64("rep"), "rep").limit(sample).select("embedding").toArrow()
+    chosen = hashed_sample(distinct, F.xxhash64("rep"), sample).select("rep", "embedding").toArrow().sort_by("rep")
     index = fit(matrix(chosen["embedding"]), count, near, recall)
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vulnframe.llm.common import hashed_sample
+
 BLOCK = 512
 LEVEL = 3
 DICTIONARY_BYTES = 110_000
@@ -93,9 +95,9 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-6, steps: int =
 def fit(labelled: DataFrame, dictionary_blocks: int = 12_000, calibration_texts: int = 4000) -> QualityModel:
     """Fit the model to columns doc_id, text, label (1 good, 0 bad).
 
-    The labelled rows are halved by a hash: one half fills the dictionaries with at most
+    The labelled rows are halved by a hash: one half fills the dictionaries with about
     ``dictionary_blocks`` blocks of BLOCK bytes of each label, the other calibrates the
-    score with at most ``calibration_texts`` whole texts, measured on the executors. Both
+    score with about ``calibration_texts`` whole texts, measured on the executors. Both
     bounds keep the model small however many labels there are; the rows are chosen by
     hash, so reruns agree. Null texts and labels are left out.
     """
@@ -113,11 +115,11 @@ def fit(labelled: DataFrame, dictionary_blocks: int = 12_000, calibration_texts:
     )
     dictionaries = {}
     for label in (1, 0):
-        chosen = pieces.where(F.col("label") == label).orderBy("o").limit(dictionary_blocks).collect()
-        dictionaries[label] = build_dictionary([bytes(r.block) for r in chosen])
+        chosen = hashed_sample(pieces.where(F.col("label") == label), F.col("o"), dictionary_blocks).toPandas()
+        dictionaries[label] = build_dictionary([bytes(b) for b in chosen.sort_values("o")["block"]])
     model = QualityModel(dictionaries[1], dictionaries[0])
 
-    sample = rows.where(~half).orderBy("place").limit(calibration_texts)
+    sample = hashed_sample(rows.where(~half), F.shiftright("place", 1), calibration_texts)
     names = ["f0", "f1", "f2", "f3"]
     measured = _with_features(sample, model, ["label"], names).toPandas()
     if measured["label"].nunique() < 2:  # nothing to tell apart

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vulnframe.llm.common import hashed_sample
 from vulnframe.llm.quality_score import fit_logistic
 
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -113,7 +114,7 @@ def fit_chain(
 def fit(labelled: DataFrame, categories: Sequence[str], most_texts: int = 5000, least_texts: int = 5) -> list[Link]:
     """Fit the chain to columns doc_id, text and one 0/1 column for each category.
 
-    At most ``most_texts`` labelled texts are used, chosen by hash; the bound keeps what
+    About ``most_texts`` labelled texts are used, chosen by hash; the bound keeps what
     reaches the driver small. Of near copies, which share their smallest word hashes, one
     is enough. Words that fewer than ``least_texts`` texts hold are left out, and so are
     rows without a label in every category.
@@ -121,7 +122,7 @@ def fit(labelled: DataFrame, categories: Sequence[str], most_texts: int = 5000,
     rows = labelled.dropna(subset=list(categories)).select(
         F.xxhash64("doc_id", "text").alias("place"), "text", *[F.col(c).cast("int").alias(c) for c in categories]
     )
-    sample = rows.orderBy("place").limit(most_texts).toPandas()
+    sample = hashed_sample(rows, F.col("place"), most_texts).toPandas().sort_values("place")
     sample["words"] = [words_of(t) for t in sample.pop("text")]
     sample["sketch"] = [tuple(sorted(crc32(w.encode()) for w in words)[:4]) for words in sample["words"]]
     sample = sample.drop_duplicates(["sketch", *categories]).reset_index(drop=True)
