@@ -171,6 +171,48 @@ def has_exploit_reference(records: DataFrame, key: str = "cve_id") -> DataFrame:
     return kept(records).select(key, flag.alias("has_exploit_reference"))
 
 
+STRUCTURED_NUMBERS = ["cvss_score", "vendor_popularity", "reference_count", "has_metrics", "has_affected", "has_references"]
+
+
+def finite(c: Column) -> Column:
+    """The number, or 0 where it is null, NaN or infinite."""
+    return F.when(F.abs(c) < float("inf"), c).otherwise(F.lit(0.0))
+
+
+def clean_name(c: Column) -> Column:
+    """A feature name without the brackets that some learners refuse."""
+    return F.translate(c, "[]<>", "____")
+
+
+def year_onehot(records: DataFrame, key: str = "cve_id") -> DataFrame:
+    """Indicator rows (key, feature, 1) of the year, without the first year; a null year has none."""
+    years = kept(records).where(F.col("year").isNotNull()).select(key, F.col("year").cast("string").alias("y"))
+    first = years.agg(F.min("y").alias("first"))  # one row
+    return years.crossJoin(first).where("y <> first").select(
+        key, F.concat(F.lit("year_"), "y").alias("feature"), F.lit(1).alias("value")
+    )
+
+
+def structured_features(records: DataFrame, year_features: bool = True, key: str = "cve_id") -> DataFrame:
+    """Model input without text features, as (key, feature, value): indicators of vendor,
+    product, severity and year, and six standardised numbers. Every value is finite."""
+    indicators = onehot_long(records, key, ONEHOT_SPEC[:3])
+    if year_features:
+        indicators = indicators.unionByName(year_onehot(records, key))
+    plain = [F.col(c).cast("double").alias(c) for c in STRUCTURED_NUMBERS[2:]]
+    rows = kept(records).select(
+        key, fill_missing(F.col("vendor")).alias("vendor"), to_number(F.col("cvss_base_score")).alias("cvss_score"), *plain
+    )
+    popular = rows.groupBy("vendor").agg(F.count(F.lit(1)).cast("double").alias("vendor_popularity"))
+    numbers = rows.join(popular, "vendor").select(key, *[finite(F.col(c)).alias(c) for c in STRUCTURED_NUMBERS])
+    z = standardize(numbers, STRUCTURED_NUMBERS, key)
+    cells = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"{c}_z").alias("value")) for c in STRUCTURED_NUMBERS])
+    melted = z.select(key, F.explode(cells).alias("x")).select(key, "x.feature", "x.value")
+    return indicators.unionByName(melted).select(
+        key, clean_name(F.col("feature")).alias("feature"), F.col("value").cast("double").alias("value")
+    )
+
+
 # Optional feature groups beyond the base set, in the order they are switched on.
 FEATURE_GROUPS = ["base", "popularity", "derived", "temporal"]
 

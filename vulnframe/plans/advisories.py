@@ -15,6 +15,7 @@ from vulnframe.operators import records as R
 from vulnframe.plans.storage import read_latest, write_version
 from vulnframe.session import shared_dir, work_dir
 from vulnframe.sources import tables
+from vulnframe.sources.csv_files import read_csv, write_csv
 
 CLASSIFIED_COLUMNS = ["cve_id", "id", "year", "segment", "in_list", "indicators", "status", "label"]
 
@@ -125,6 +126,13 @@ def current_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def flat_table_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat table handed on as CSV files, and loaded again from them."""
+    table, path = tables.records(spark, data_dir), f"{work_dir(spark, 'flat_csv')}/advisories"
+    write_csv(table, path)
+    return read_csv(spark, path, table.schema)
+
+
 def vendor_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a few vendors drive the gap between the segments' positive rates."""
     recs, kev = tables.records(spark, data_dir), tables.known_exploited(spark, data_dir)

@@ -114,6 +114,11 @@ def ordinal_cvss_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.ordinal_cvss_scores(tables.records(spark, data_dir))
 
 
+def structured_features(spark: SparkSession, data_dir: str, year_features: bool = True) -> DataFrame:
+    """Model input without text features, in long form."""
+    return X.structured_features(tables.records(spark, data_dir), year_features)
+
+
 def days_since_published(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.days_since_published(tables.records(spark, data_dir))
 

@@ -8,6 +8,8 @@ quarantine and the audit counts as new versions of tables under one root.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from vulnframe.operators import ingest as G
 from vulnframe.plans.storage import latest_path, write_version
 from vulnframe.session import shared_dir, work_dir
 from vulnframe.sources import tables
+from vulnframe.sources.year_folders import YEARS, advisory_documents
 
 
 def ingest_job(spark: SparkSession, data_dir: str, root: str | None = None, rebuild: bool = False) -> dict[str, str]:
@@ -54,6 +57,28 @@ def ingest_job(spark: SparkSession, data_dir: str, root: str | None = None, rebu
     return out
 
 
+def year_folder_job(spark: SparkSession, root: str, out_dir: str, years: Iterable[int] | str = YEARS) -> dict[str, str]:
+    """Turn the JSON files in the year folders below ``root`` into tables in ``out_dir``.
+
+    Returns their paths: ``flat``, one row per published advisory; ``unreadable``, the
+    files without a readable document; ``outcomes``, how many files were kept (ok),
+    filtered out (filtered, no_id) and unreadable (error), which add up to those found."""
+    paths = {name: f"{out_dir}/{name}" for name in ("parsed", "flat", "unreadable", "outcomes")}
+    parsed = G.classify_deliveries(advisory_documents(spark, root, years))
+    # Many small files: they are read and parsed once, into few larger ones.
+    parsed.select("path", "outcome", F.struct(*X.flat_columns()).alias("flat")).write.parquet(paths["parsed"])
+    parsed = spark.read.parquet(paths.pop("parsed"))
+    parsed.where("outcome = 'ok'").select("path", "flat.*").select(*X.FLAT_ORDER).write.parquet(paths["flat"])
+    parsed.where("outcome = 'error'").select("path").write.parquet(paths["unreadable"])
+    parsed.groupBy("outcome").agg(F.count(F.lit(1)).alias("files")).write.parquet(paths["outcomes"])
+    return paths
+
+
+def extract_year_folders(spark: SparkSession, root: str, years: Iterable[int] | str = YEARS) -> DataFrame:
+    """The flat advisory table of the JSON files in the year folders below ``root``."""
+    return spark.read.parquet(year_folder_job(spark, root, work_dir(spark, "year_folders"), years)["flat"])
+
+
 def read_flat(spark: SparkSession, path: str) -> DataFrame:
     """Read a written flat table back in table column order (``year`` is a partition
     column on disk)."""

@@ -112,6 +112,12 @@ def importance_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.importance_fallback(tables.feature_importance(spark, data_dir), tables.model_scores(spark, data_dir))
 
 
+def second_best_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature groups behind each segment's second-best model, side by side."""
+    fi, held_out = tables.feature_importance(spark, data_dir), tables.model_scores(spark, data_dir)
+    return I.second_best_comparison(fi, held_out, model_ranking(spark, data_dir))
+
+
 def remaining_models_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.remaining_models_importance(tables.feature_importance(spark, data_dir), model_ranking(spark, data_dir))
 

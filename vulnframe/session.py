@@ -89,3 +89,8 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system's scheme, as Spark writes the paths of files it reads."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()

@@ -1,7 +1,7 @@
 """Declared nested schema of advisory documents (record format 5.x) and parsing
 of delivered JSON bodies.
 
-Parsing is one ``from_json`` pass per body with a corrupt-record column: no
+Parsing is one ``from_json`` pass per body: no
 schema inference, no Python. A body is *good* when it is a single JSON object;
 empty, truncated or otherwise invalid bodies, and JSON whose top level is not an
 object, are *bad* and go to quarantine.
@@ -48,9 +48,11 @@ def parsed_doc(body: Column) -> Column:
 
 def parse_bodies(files: DataFrame, body_col: str = "body") -> DataFrame:
     """Adds ``doc`` (the parsed struct) and ``good`` (body is one JSON object)."""
-    d = files.withColumn("doc", parsed_doc(F.col(body_col)))
-    good = F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull()
-    return d.withColumn("good", F.coalesce(good, F.lit(False)))
+    body = F.col(body_col)
+    # As the only element of an array, a body with anything after its object is invalid.
+    alone = F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", PARSE_OPTIONS)) == 1
+    good = F.coalesce(alone & body.rlike(r"^\s*\{"), F.lit(False))
+    return files.withColumns({"doc": parsed_doc(body), "good": good})
 
 
 def latest_per_path(files: DataFrame) -> DataFrame:
