@@ -18,15 +18,24 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written to a new folder under the shared checkpoint folder and read back.
 
     A lost executor then rereads files instead of repeating the work, several readers
     share one computation, and Spark plans later joins with the table's true size: it
-    broadcasts the table only while that lies under the session's threshold.
+    broadcasts the table only while that lies under the session's threshold. Once the table
+    is written, Spark removes the shuffle files behind it, which nothing reads again.
     """
-    path = work_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    path, conf = work_dir(df.sparkSession, job), df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, None)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.unset(SHUFFLE_CLEANUP) if before is None else conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
