@@ -83,6 +83,14 @@ class FrequentWords(dict):
         return -1 - group_of(word)
 
 
+def add_rows(table: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    """Add each of ``rows`` to the row of ``table`` that ``at`` names, repeats included."""
+    order = np.argsort(at, kind="stable")
+    at = at[order]
+    starts = np.flatnonzero(np.diff(at, prepend=-1))
+    table[at[starts]] += np.add.reduceat(rows[order], starts)
+
+
 class LogBilinear:
     """Scores of the next symbol: (a * r[before last] + c * r[last]) . q + b."""
 
@@ -114,13 +122,13 @@ class LogBilinear:
             good = 1 / (1 + np.exp((h * self.q[y]).sum(1) + self.b[y] - log_noise[y]))  # 1 - P(from the data)
             false = 1 / (1 + np.exp(log_noise[drawn] - h @ self.q[drawn].T - self.b[drawn]))
             gradient.flat[:] = 0
-            np.add.at(gradient.q, y, good[:, None] * h)
+            add_rows(gradient.q, y, good[:, None] * h)
             np.add.at(gradient.q, drawn, -false.T @ h)
             np.add.at(gradient.b, y, good)
             np.add.at(gradient.b, drawn, -false.sum(0))
             back = good[:, None] * self.q[y] - false @ self.q[drawn]
-            np.add.at(gradient.r, first, back * self.c[0])
-            np.add.at(gradient.r, last, back * self.c[1])
+            add_rows(gradient.r, first, back * self.c[0])
+            add_rows(gradient.r, last, back * self.c[1])
             gradient.c[0] += (back * self.r[first]).sum(0)
             gradient.c[1] += (back * self.r[last]).sum(0)
             step = gradient.flat / len(y)
@@ -197,11 +205,10 @@ def build_vocabulary(counted: DataFrame, texts: int, frequent: int = 200_000) ->
     return Vocabulary(words, counts, tokens, kinds, train_tokens, train_words, texts)
 
 
-def train(docs: DataFrame, vocabulary: Vocabulary, every: int = 8, batch_tokens: int = 200_000) -> np.ndarray:
+def train(docs: DataFrame, vocabulary: Vocabulary, batch_tokens: int = 200_000) -> np.ndarray:
     """Weights of the model, averaged over the tasks by what each has read.
 
-    Each text is read in full and one in ``every`` of its positions is learnt from, so the
-    work grows with the corpus.
+    Every position of every text is learnt from, so the work grows with the corpus.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -217,10 +224,9 @@ def train(docs: DataFrame, vocabulary: Vocabulary, every: int = 8, batch_tokens:
         for batch in batches:
             for text in batch.column(0):
                 symbols = np.append(known.symbols(known.places(words_of(text.as_py()))), END)
-                chosen = slice((read + len(symbols)) % every, None, every)
-                contexts.append(contexts_of(symbols)[chosen])
-                targets.append(symbols[chosen])
-                read, waiting = read + len(symbols), waiting + len(targets[-1])
+                contexts.append(contexts_of(symbols))
+                targets.append(symbols)
+                read, waiting = read + len(symbols), waiting + len(symbols)
                 if waiting > batch_tokens:
                     pass_on()
                     waiting = 0
