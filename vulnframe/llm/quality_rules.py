@@ -3,8 +3,9 @@
 Every text is measured once. Fixed base rules reject hopeless texts. The others are
 compared with their own kind: quantile sketches of each measure are kept per language
 and source, merged into one per language and one for all, and a document is rejected
-when a measure lies far above the upper quartile of its group. A group with few
-documents takes the thresholds of its language, and a small language those of all.
+when a measure lies far above the middle of its group. A group with few documents takes
+the thresholds of its language, and a small language those of all. No threshold exceeds
+twice that of the language or of all, so a source full of poor texts cannot excuse them.
 """
 
 from __future__ import annotations
@@ -27,13 +28,12 @@ CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 CONTINUATION = bytes(range(0x80, 0xC0))  # bytes that continue a character in UTF-8
 WINDOW = 5
 
-#: Measures that speak against a text when high, and the least distance from the upper
-#: quartile that counts: it keeps a document with one stray symbol among clean ones.
-MEASURES: dict[str, tuple[str, float]] = {
-    "symbols": ("n_symbols / greatest(word_chars, 1)", 0.05),
-    "repeated_lines": ("n_dup_lines / greatest(n_lines, 1)", 0.5),
-    "echoes": ("n_echoes / greatest(n_words, 1)", 0.2),
-    "capitals": ("n_capitals / greatest(word_chars, 1)", 0.3),
+#: Measures that speak against a text when high: what is counted, and out of how many.
+MEASURES: dict[str, tuple[str, str]] = {
+    "symbols": ("n_symbols", "greatest(word_chars, 1)"),
+    "repeated_lines": ("n_dup_lines", "greatest(n_lines, 1)"),
+    "echoes": ("n_echoes", "greatest(n_words, 1)"),
+    "capitals": ("n_capitals", "greatest(word_chars, 1)"),
 }
 
 
@@ -99,41 +99,52 @@ def measure(docs: DataFrame, *keep: str) -> DataFrame:
     return kept.mapInArrow(facts, schema)
 
 
-def group_thresholds(measured: DataFrame, spread: float = 3.0, enough: int = 100) -> DataFrame:
-    """One row per (lang, source) with an upper threshold for every measure.
+def group_thresholds(measured: DataFrame, spread: float = 4.0, enough: int = 100, above: float = 2.0) -> DataFrame:
+    """One row per (lang, source) with an upper threshold for the share in every measure.
 
-    A threshold is the upper quartile plus ``spread`` times the distance between the
-    quartiles, or plus the measure's least distance. Sketches merge, so the corpus is
-    read once and the larger groups come from the smaller ones.
+    A threshold is the 0.6 quantile plus ``spread`` times its distance from the 0.2
+    quantile: as far out as the usual three quartile distances for evenly spread texts, but
+    unmoved while less than two fifths are poor. It is at least one occurrence in a text
+    of average size (or in 20, if texts are shorter), since smaller shares cannot be told
+    from none, and at most ``above`` times the threshold of the language and of all documents. Sketches merge, so the corpus
+    is read once and the larger groups come from the smaller ones.
     """
     names = list(MEASURES)
+    sizes = [f"{m}_size" for m in names]
     groups = measured.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(F.expr(MEASURES[m][0]).cast("double")).alias(m) for m in names]
+        F.count("*").alias("n"),
+        *[F.kll_sketch_agg_double(F.expr(f"cast({k} / {size} as double)")).alias(m) for m, (k, size) in MEASURES.items()],
+        *[F.sum(F.expr(size)).alias(f"{m}_size") for m, (_, size) in MEASURES.items()],
     )
     groups = stored(groups, "quality_rules/sketches")
 
+    def limits(sketches: DataFrame, *keys: Column) -> DataFrame:
+        def limit(m: str) -> Column:
+            low, high = (F.kll_sketch_get_quantile_double(m, F.lit(q)) for q in (0.2, 0.6))
+            return F.greatest(high + (high - low) * spread, F.least(F.col("n") / F.col(f"{m}_size"), F.lit(0.05))).alias(m)
+
+        return sketches.select(*keys, F.struct("n", *[limit(m) for m in names]).alias("limit"))
+
     def merged(*keys: str) -> DataFrame:
-        found = groups.groupBy(*keys).agg(
-            F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in names]
+        return groups.groupBy(*keys).agg(
+            F.sum("n").alias("n"),
+            *[F.kll_merge_agg_double(m).alias(m) for m in names],
+            *[F.sum(size).alias(size) for size in sizes],
         )
-        return found.select(*[F.col(k).alias(f"key_{k}") for k in keys], F.struct("n", *names).alias("__".join(["by", *keys])))
 
-    def upper(sketch: Column, least: float) -> Column:
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return high + F.greatest((high - low) * spread, F.lit(least))
+    languages = limits(merged("lang"), F.col("lang").alias("key_lang")).withColumnRenamed("limit", "by_lang")
+    all_documents = limits(merged().where("n > 0")).withColumnRenamed("limit", "by_all")
 
-    languages, all_documents = merged("lang"), merged()
-    own = F.struct("n", *names)
-    level = (
-        F.when(F.col("n") >= enough, own).when(F.col("by__lang.n") >= enough, F.col("by__lang")).otherwise(F.col("by"))
-    )
-    chosen = (
-        groups.join(languages, F.col("lang").eqNullSafe(F.col("key_lang")))
+    def chosen(m: str) -> Column:
+        own, language, everything = (F.col(f"{level}.{m}") for level in ("limit", "by_lang", "by_all"))
+        language = F.when(F.col("by_lang.n") >= enough, F.least(language, everything * above)).otherwise(everything)
+        return F.when(F.col("limit.n") >= enough, F.least(own, language * above, everything * above)).otherwise(language)
+
+    return (
+        limits(groups, F.col("lang"), F.col("source"))
+        .join(languages, F.col("lang").eqNullSafe(F.col("key_lang")))
         .join(all_documents)  # one row
-        .select("lang", "source", level.alias("sketch"))
-    )
-    return chosen.select(
-        F.struct("lang", "source", *[upper(F.col("sketch")[m], MEASURES[m][1]).alias(m) for m in names]).alias("__limit")
+        .select(F.struct("lang", "source", *[chosen(m).alias(m) for m in names]).alias("__limit"))
     )
 
 
@@ -143,6 +154,9 @@ def judge(docs: DataFrame, *keep: str) -> DataFrame:
     base_failed: fewer than 10 words, or over a fifth of the words in repeated windows;
     null and empty texts therefore fail. Null languages and sources form groups of their
     own. Repeated rows are judged alike, and an empty table gives no rows.
+
+    A count may exceed what its threshold makes of the text's size by three standard
+    deviations of chance, and one occurrence is never too many.
     """
     columns = list(dict.fromkeys(["doc_id", "lang", "source", *keep]))
     measured = stored(measure(docs, *columns), "quality_rules/measured")
@@ -150,8 +164,9 @@ def judge(docs: DataFrame, *keep: str) -> DataFrame:
     measured = measured.withColumn("base_failed", failed)
     limits = stored(group_thresholds(measured.where("NOT base_failed")), "quality_rules/thresholds")
     within = F.lit(True)
-    for name, (value, _) in MEASURES.items():
-        within = within & (F.expr(value) <= F.col(f"__limit.{name}"))
+    for name, (found, size) in MEASURES.items():
+        expected = F.expr(size) * F.col(f"__limit.{name}")
+        within = within & (F.col(found) <= F.greatest(expected + 3 * F.sqrt(expected), F.lit(1.0)))
     same = F.col("lang").eqNullSafe(F.col("__limit.lang")) & F.col("source").eqNullSafe(F.col("__limit.source"))
     judged = measured.join(limits, same, "left")
     kept = ~F.col("base_failed") & F.coalesce(within, F.lit(True))
