@@ -1,13 +1,13 @@
 """Find personal data: by fixed patterns, and by the contexts in which it stands.
 
 Mail addresses, IP addresses, card and phone numbers are found by pattern and check.
-They are the seeds of a bootstrap: the words before them are lexical patterns, scored
+They are the seeds of a bootstrap: the one or two words before them are lexical patterns, scored
 by how many different seeds they introduce and how rarely anything else. Patterns and
 the words that they introduce raise each other's confidence for some rounds; words that
 hold a digit and follow a trusted pattern are then personal data as well.
 
-Everything runs in built-in functions. Only words with digits and what stands before
-them leave the rows, never whole texts.
+Everything runs in built-in functions. Only seeds, words with digits and what stands
+before them leave the rows, never whole texts.
 """
 
 from __future__ import annotations
@@ -49,15 +49,17 @@ KINDS = {
 }
 #: A word that holds a digit.
 IDENTIFIER = r"(?<![^ \x09-\x0D])[^ \x09-\x0D0-9]*+[0-9][^ \x09-\x0D]*+"
-#: The last two words of a stretch of text, without the white space around them.
-BEFORE = r"([^ \x09-\x0D]+[ \x09-\x0D]+[^ \x09-\x0D]+)[ \x09-\x0D]+$"
+#: The last two words, or the only one, before the word in which a stretch of text ends.
+BEFORE = r"((?:[^ \x09-\x0D]++[ \x09-\x0D]++)?[^ \x09-\x0D]++)[ \x09-\x0D]++[^ \x09-\x0D]*+$"
+LAST_WORD = r"[^ \x09-\x0D]++$"
 
 
 def _matches(kind: str, test: str, pattern: str, check: str, before: bool = False) -> Column:
     """Leftmost non-overlapping matches of the column text that pass the check, as an
     array of (kind, start, end), in code points with the end exclusive; with ``before``
-    also the word and the two words before it."""
-    extra = f", x.m as word, regexp_extract(right(x.gap, 200), r'{BEFORE}', 1) as context" if before else ""
+    also the match and the one or two words before it, whatever they are."""
+    extra = f", x.m as word, lower(regexp_extract(right(concat(a.tail, x.gap), 200), r'{BEFORE}', 1)) as context" if before else ""
+    tail = "right(concat(a.tail, x.gap, coalesce(x.m, '')), 200)" if before else "''"
     empty = "array<struct<kind:string,start:bigint,end:bigint" + (",word:string,context:string" if before else "") + ">>"
     start = "a.at + length(x.gap)"
     found = f"struct('{kind}' as kind, {start} as start, {start} + length(x.m) as end{extra})"
@@ -65,9 +67,10 @@ def _matches(kind: str, test: str, pattern: str, check: str, before: bool = Fals
     return F.expr(
         f"""case when {test} then aggregate(
               zip_with(split(text, r'{pattern}', -1), regexp_extract_all(text, r'{pattern}', 0), (g, m) -> struct(g as gap, m as m)),
-              struct(0L as at, cast(array() as {empty}) as found),
+              struct(0L as at, '' as tail, cast(array() as {empty}) as found),
               (a, x) -> struct(
                 a.at + length(x.gap) + coalesce(length(x.m), 0) as at,
+                {tail} as tail,
                 case when x.m is not null and {ok} then cast(concat(a.found, array({found})) as {empty}) else a.found end as found),
               a -> a.found)
             else cast(array() as {empty}) end"""
@@ -75,8 +78,8 @@ def _matches(kind: str, test: str, pattern: str, check: str, before: bool = Fals
 
 
 def base_spans() -> dict[str, Column]:
-    """For each kind, its spans in the column text."""
-    return {kind: _matches(kind, *how) for kind, how in KINDS.items()}
+    """For each kind, its spans in the column text, with what they hold and their contexts."""
+    return {kind: _matches(kind, *how, before=True) for kind, how in KINDS.items()}
 
 
 def trusted_contexts(
@@ -119,14 +122,16 @@ def find(docs: DataFrame, **bootstrap: float) -> DataFrame:
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     identifiers = _matches("id", "text rlike '[0-9]'", IDENTIFIER, "true", before=True)
     searched = rows.select("*", *[c.alias(k) for k, c in base_spans().items()], identifiers.alias("words"))
-    seeds = "filter(concat(email, ip, card, phone), s -> s.start < w.end and s.end > w.start)"
-    flagged = f"""transform(transform(words, w -> struct(w, get({seeds}, 0) as seed)), x -> struct(
-        x.w.start as start, x.w.end as end, lower(x.w.context) as context, x.seed is not null as is_seed,
-        case when x.seed is null then x.w.word
-          else substring(text, cast(x.seed.start + 1 as int), cast(x.seed.end - x.seed.start as int)) end as word))"""
-    found = stored(searched.withColumn("words", F.expr(flagged)).drop("text"), "personal_data/found")
-
-    words = found.select("key", F.explode("words").alias("w")).select("key", "w.*")
+    spans = f"concat({', '.join(KINDS)})"
+    candidates = f"""concat(
+        transform({spans}, s -> struct(s.start as start, s.end as end, s.context as context, true as is_seed, s.word as word)),
+        transform(filter(words, w -> not exists({spans}, s -> s.start < w.end and s.end > w.start)),
+          w -> struct(w.start as start, w.end as end, w.context as context, false as is_seed, w.word as word)))"""
+    places = [F.expr(f"transform({k}, s -> struct(s.kind as kind, s.start as start, s.end as end))").alias(k) for k in KINDS]
+    found = stored(searched.select("doc_id", "key", *places, F.expr(candidates).alias("words")), "personal_data/found")
+
+    both = F.expr(f"array_distinct(array(context, regexp_extract(context, r'{LAST_WORD}', 0)))")
+    words = found.select("key", F.explode("words").alias("w")).select("key", "w.*").withColumn("context", F.explode(both))
     contexts = trusted_contexts(words.select("context", "word", "is_seed"), **bootstrap)
     learned = (
         words.where("NOT is_seed")
