@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnframe.llm import (
+    best_fit,
+    centroids,
     language_model,
     mixing,
     nearest,
@@ -13,6 +15,7 @@ from vulnframe.llm import (
     personal_data,
     quality_rules,
     quality_score,
+    resampling,
     similar_texts,
     toxicity,
     url_filter,
@@ -139,3 +142,22 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word runs."""
     return similar_texts.similar_groups(_table(spark, data_dir, "documents"), words=4, percent=85)
+
+
+def whole_document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies in as few sequences of 1024 tokens as can be found."""
+    pieces = best_fit.pack(_table(spark, data_dir, "documents"))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every 64-component embedding, after ten rounds from eight of them."""
+    placed = centroids.cluster(_table(spark, data_dir, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256")
+    return placed.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest)
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarter of the documents drawn because they read like the benchmark."""
+    drawn = resampling.draw(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

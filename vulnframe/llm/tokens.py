@@ -11,6 +11,10 @@ from functools import lru_cache
 #: How this vocabulary cuts a text before it merges bytes.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The token that marks the end of a text. Where a text holds this string, it is that token.
+END_OF_TEXT = "<|endoftext|>"
+END_OF_TEXT_ID = 50256
+
 #: White space around a space: such texts are encoded whole, because there the
 #: pieces depend on what stands on both sides of the space.
 UNSAFE_SPACE = re.compile(r"\s \s|\s \Z")
@@ -48,24 +52,24 @@ class PieceIds(dict):
 
 
 class Encoder:
-    """Byte-level BPE. Strings of special tokens in a text are ordinary text."""
+    """Byte-level BPE with one special token."""
 
     def __init__(self, vocabulary: str, cached_pieces: int = 400_000):
         import tiktoken
 
         ranks = {base64.b64decode(t): int(n) for t, n in map(str.split, vocabulary.splitlines())}
-        self._bpe = tiktoken.Encoding("pieces", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+        self._bpe = tiktoken.Encoding("pieces", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: END_OF_TEXT_ID})
         self._pieces = PieceIds(self._whole, cached_pieces)
 
     def _whole(self, text: str) -> bytes:
-        return array("I", self._bpe.encode_ordinary(text)).tobytes()
+        return array("I", self._bpe.encode(text, allowed_special="all")).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids as unsigned 32-bit integers, one after another.
 
         No piece reaches over a single space, so texts are cut there.
         """
-        if UNSAFE_SPACE.search(text):
+        if END_OF_TEXT in text or UNSAFE_SPACE.search(text):
             return self._whole(text)
         first, *rest = text.split(" ")
         return self._whole(first) + b"".join(map(self._pieces.__getitem__, rest))
