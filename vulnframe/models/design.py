@@ -12,7 +12,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,7 +100,3 @@ def segment_data(
         cached = [train, test]
     return SegmentData(segment, names, train, test, counts, cached)
 
-
-def as_ml(df: DataFrame) -> DataFrame:
-    """Spark ML view: ``features`` vector and double ``label``."""
-    return df.withColumn("features", array_to_vector("vec")).withColumn("label", F.col("label").cast("double"))

@@ -19,6 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vulnframe.models import fitting
 from vulnframe.models import train as T
 from vulnframe.models.design import SegmentData
 from vulnframe.session import list_dirs
@@ -69,40 +70,35 @@ def trial_id(segment: str, model: str, search: str, params: dict) -> int:
 
 
 def run_search(
-    data: SegmentData, model: str, search: str, param_sets: Sequence[dict], log: TrialLog,
-    folds: int = 5, parallelism: int = 8, balance_fold=None,
+    data: SegmentData, model: str, search: str, param_sets: Sequence[dict], log: TrialLog, folds: int = 5, balance_fold=None
 ) -> DataFrame:
     """Cross-validate every parameter set; returns (set, trial_id, params, fold,
-    accuracy, precision, recall, f1, roc_auc) for all sets and folds."""
-    spark = data.train.sparkSession
-    n_features = len(data.names)
+    accuracy, precision, recall, f1, roc_auc) for all sets and folds.
+
+    The folds run side by side, and each is logged with one metrics job when it is done."""
+    spark, started = data.train.sparkSession, dt.datetime.now(dt.timezone.utc)
     tids = [trial_id(data.segment, model, search, p) for p in param_sets]
     done = log.finished(tids)
-    jobs = []
-    for sid, params in enumerate(param_sets):
-        for f in range(folds):
-            if (tids[sid], f) in done:
-                continue
-
-            def job(sid=sid, params=params, f=f):
-                started = dt.datetime.now(dt.timezone.utc)
-                fit_rows = data.train.where(F.col("fold") != f)
-                if balance_fold is not None:
-                    fit_rows = balance_fold(fit_rows)
-                val = data.train.where((F.col("fold") == f) & ~F.col("synthetic"))
-                m = T.fit(model, params, fit_rows, n_features)
-                pred = T.predict(m, val).withColumn("k", F.lit(1))
-                r = T.metrics(pred, ["k"]).collect()[0]  # one row of five numbers
-                finished = dt.datetime.now(dt.timezone.utc)
-                log.append([(
-                    tids[sid], log.run_id, data.segment, model, search, T.params_json(params), f,
-                    r["roc_auc"], r["f1"], r["accuracy"], r["precision"], r["recall"], started, finished,
-                )])
-
-            jobs.append(job)
-    if jobs:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            list(pool.map(lambda j: j(), jobs))
+    missing = {f: {s: p for s, p in enumerate(param_sets) if (tids[s], f) not in done} for f in range(folds)}
+    code = fitting.coder(model, data.train, len(data.names)) if any(missing.values()) else None
+
+    def run_fold(f: int) -> None:
+        train = data.train
+        if balance_fold is not None:
+            held_out = train.where(F.col("fold") == f)
+            train = balance_fold(train.where(F.col("fold") != f)).unionByName(held_out.select("record", "segment", "label", "vec", "synthetic", "fold"))
+        pred = fitting.cross_validate(model, missing[f], train, code, [f]).where("NOT synthetic")
+        rows = T.metrics(pred.persist(), ["set"]).collect()  # one row for each parameter set
+        pred.unpersist()
+        finished = dt.datetime.now(dt.timezone.utc)
+        log.append([
+            (tids[r["set"]], log.run_id, data.segment, model, search, T.params_json(param_sets[r["set"]]), f,
+             r["roc_auc"], r["f1"], r["accuracy"], r["precision"], r["recall"], started, finished)
+            for r in rows
+        ])
+
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        list(pool.map(run_fold, [f for f in range(folds) if missing[f]]))
     sets = spark.createDataFrame(
         [(i, tids[i], T.params_json(p)) for i, p in enumerate(param_sets)], "set int, trial_id bigint, params string"
     )
@@ -143,11 +139,11 @@ MODEL_SEARCH = {
 }
 
 
-def tune(data: SegmentData, model: str, log: TrialLog, parallelism: int = 8) -> tuple[dict, float, DataFrame]:
+def tune(data: SegmentData, model: str, log: TrialLog) -> tuple[dict, float, DataFrame]:
     """Run (or resume) the model's search; returns the chosen parameters, their mean
     CV ROC-AUC and the full CV table."""
     search = MODEL_SEARCH[model]
     space = search_space(model, search)
-    cv = run_search(data, model, search, space, log, parallelism=parallelism).persist()
+    cv = run_search(data, model, search, space, log).persist()
     sid, mean = choose(cv)
     return space[sid], mean, cv

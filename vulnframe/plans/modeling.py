@@ -11,11 +11,14 @@ already ran reuses its finished folds instead of fitting them again.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vulnframe.models import design as D
+from vulnframe.models import permutation as P
 from vulnframe.models import search as Q
 from vulnframe.models import train as T
 from vulnframe.operators import classify as C
@@ -28,9 +31,6 @@ from vulnframe.plans.storage import latest_path, write_version
 from vulnframe.session import shared_dir, work_dir
 from vulnframe.sources import tables
 
-PARALLELISM = 8
-
-
 # ---- sampling queries over classified rows ---------------------------------
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +138,7 @@ def _fit_query(spark: SparkSession, data_dir: str, model: str, extra=None) -> Da
     for seg in _segments_present(spark, data_dir):
         sd = load_design(spark, data_dir, seg)
         try:
-            params, cv_auc, cv = Q.tune(sd, model, log, PARALLELISM)
+            params, cv_auc, cv = Q.tune(sd, model, log)
             fitted, pred = T.fit_and_score(model, params, sd.train, sd.test, len(sd.names))
             row = {"segment": seg, "params": T.params_json(params), "cv_roc_auc": cv_auc, "test_roc_auc": _auc(pred)}
             if extra:
@@ -161,7 +161,7 @@ def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _fit_query(
         spark, data_dir, "logistic_regression",
-        extra=lambda m, cv: {"nonzero": int(sum(1 for x in m.coefficients.toArray() if x != 0.0))},
+        extra=lambda m, cv: {"nonzero": int((m.importances() != 0).sum())},
     )
     return spark.createDataFrame(
         [(r["segment"], r["params"], r["cv_roc_auc"], r["test_roc_auc"], r["nonzero"]) for r in rows],
@@ -197,7 +197,7 @@ def tune_one_model(spark: SparkSession, data_dir: str, segment: str = "non_japan
     log = trial_log(spark, data_dir)
     sd = load_design(spark, data_dir, segment)
     try:
-        params, _, cv = Q.tune(sd, model, log, PARALLELISM)
+        params, _, cv = Q.tune(sd, model, log)
         _, pred = T.fit_and_score(model, params, sd.train, sd.test, len(sd.names))
         m = T.metrics(pred.withColumn("k", F.lit(1)), ["k"])
         out = m.select(
@@ -225,7 +225,7 @@ def cv_grid_search(
         return bal.withColumn("fold", F.lit(-1))
 
     try:
-        cv = Q.run_search(sd, model, "grid_fold_balanced", grid, log, parallelism=PARALLELISM, balance_fold=balance)
+        cv = Q.run_search(sd, model, "grid_fold_balanced", grid, log, balance_fold=balance)
         rows = cv.collect()
     finally:
         sd.release()
@@ -247,7 +247,7 @@ def random_search_budget(
     log = trial_log(spark, data_dir)
     sd = load_design(spark, data_dir, segment)
     try:
-        cv = Q.run_search(sd, model, "random", draws, log, parallelism=PARALLELISM)
+        cv = Q.run_search(sd, model, "random", draws, log)
         means = cv.groupBy("set", "params").agg(F.avg("roc_auc").alias("mean_roc_auc")).collect()
     finally:
         sd.release()
@@ -258,7 +258,7 @@ def random_search_budget(
 # ---- ensembles and ranking -------------------------------------------------
 
 def _tuned(sd: D.SegmentData, log: Q.TrialLog, models) -> dict[str, dict]:
-    return {m: Q.tune(sd, m, log, PARALLELISM)[0] for m in models}
+    return {m: Q.tune(sd, m, log)[0] for m in models}
 
 
 def stacking_ensemble(spark: SparkSession, data_dir: str, bases: tuple[str, ...] = ("random_forest", "xgboost", "logistic_regression", "gradient_boosting")) -> DataFrame:
@@ -268,7 +268,7 @@ def stacking_ensemble(spark: SparkSession, data_dir: str, bases: tuple[str, ...]
         sd = load_design(spark, data_dir, seg)
         try:
             tuned = _tuned(sd, log, bases)
-            pred, weights = T.stack([(b, tuned[b]) for b in bases], sd.train, sd.test, len(sd.names), parallelism=PARALLELISM)
+            pred, weights = T.stack([(b, tuned[b]) for b in bases], sd.train, sd.test, len(sd.names))
             auc = _auc(pred)
             out += [(seg, b, w, auc) for b, w in weights]
         finally:
@@ -294,7 +294,7 @@ def train_rank_models_job(spark: SparkSession, data_dir: str, out_dir: str | Non
                 base_preds[m] = p
             voting = T.vote([base_preds[m] for m in E.VOTING_BASES])
             stack_bases = ["random_forest", "xgboost", "logistic_regression", "gradient_boosting"]
-            stacked, _ = T.stack([(b, tuned[b]) for b in stack_bases], sd.train, sd.test, len(sd.names), parallelism=PARALLELISM)
+            stacked, _ = T.stack([(b, tuned[b]) for b in stack_bases], sd.train, sd.test, len(sd.names))
             allp = {**base_preds, "voting": voting, "stacking": stacked}
             seg_scores = None
             for m, p in allp.items():
@@ -337,7 +337,7 @@ def default_vs_tuned_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         sd = load_design(spark, data_dir, seg)
         try:
             for m in T.BASE_MODELS:
-                tuned = Q.tune(sd, m, log, PARALLELISM)[0]
+                tuned = Q.tune(sd, m, log)[0]
                 res = {}
                 for kind, params in (("default", T.DEFAULTS[m]), ("tuned", tuned)):
                     _, p = T.fit_and_score(m, params, sd.train, sd.test, len(sd.names))
@@ -362,7 +362,7 @@ def _importance_rows(spark: SparkSession, data_dir: str, models=IMPORTANCE_MODEL
         try:
             for m in models:
                 fitted = T.fit(m, T.DEFAULTS[m], sd.train, len(sd.names))
-                rows += [(seg, m, f, v) for f, v in T.importances(m, fitted, sd.names)]
+                rows += [(seg, m, f, v) for f, v in T.importances(fitted, sd.names)]
         finally:
             sd.release()
     return rows
@@ -377,50 +377,31 @@ def model_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 10, model: str = "random_forest") -> DataFrame:
     """Mean drop of held-out ROC-AUC when one feature's values are permuted across
-    the held-out rows, over ``repeats`` seeded permutations.
-
-    Permutation r of the test rows is a cyclic shift of their seeded hash order,
-    so every row takes its value from its successor. Rows x features x repeats are
-    generated and scored in one pass; features constant on the test part cannot
-    change any prediction, so their drop is exactly 0 and they are not scored."""
-    out = None
+    the held-out rows, over ``repeats`` seeded permutations."""
+    out = []
     for seg in _segments_present(spark, data_dir):
         sd = load_design(spark, data_dir, seg)
         try:
             fitted = T.fit(model, T.DEFAULTS[model], sd.train, len(sd.names))
-            base_auc = _auc(T.predict(fitted, sd.test))
-            test = sd.test.select("record", "label", "vec")
-            var = test.select(F.posexplode("vec").alias("j", "x")).groupBy("j").agg(F.countDistinct("x").alias("d"))
-            moving = [r["j"] for r in var.where(F.col("d") > 1).collect()]  # feature slots: bounded by the vocabulary
-            ranked = None
-            for r in range(repeats):
-                t = S.class_rank(test.withColumn("_u", S.uniform(1000 + r, "record")).withColumn("_g", F.lit(0)), ["_g"], "_u", "record")
-                t = t.withColumn("rep", F.lit(r))
-                ranked = t if ranked is None else ranked.unionByName(t)
-            n = test.count()
-            donors = ranked.select("rep", F.col("rank").alias("drank"), F.col("vec").alias("dvec"))
-            pairs = ranked.withColumn("drank", (F.col("rank") % n) + 1).join(donors, ["rep", "drank"])
-            slots = F.array(*[F.lit(j) for j in moving]) if moving else F.array().cast("array<int>")
-            exploded = pairs.select("record", "label", "rep", "vec", "dvec", F.explode(slots).alias("j"))
-            permuted = exploded.withColumn(
-                "vec", F.transform("vec", lambda x, i: F.when(i == F.col("j"), F.element_at("dvec", F.col("j") + 1)).otherwise(x))
-            ).drop("dvec")
-            scored = T.class1_score(fitted.transform(D.as_ml(permuted))).select("j", "rep", F.col("label").cast("int").alias("label"), "score")
-            auc = E.auc_from_scores(scored, ["j", "rep"]).groupBy("j").agg(F.avg("roc_auc").alias("perm_auc"))
-            names = spark.createDataFrame([(i, f) for i, f in enumerate(sd.names)], "j int, feature string")
-            res = names.join(auc, "j", "left").select(
+            drops = P.auc_drops(fitted, sd.test, repeats)
+            names = spark.createDataFrame(list(enumerate(sd.names)), "feature_number int, feature string")
+            res = names.join(drops, "feature_number", "left").select(
                 F.lit(seg).alias("segment"), F.lit(model).alias("model"), "feature",
-                F.coalesce(F.lit(base_auc) - F.col("perm_auc"), F.lit(0.0)).alias("mean_auc_drop"),
+                F.coalesce("auc_drop", F.lit(0.0)).alias("mean_auc_drop"),
             )
-            # One row per feature (bounded by the vocabulary), kept before the cache is released.
-            res = spark.createDataFrame(res.collect(), res.schema)
+            out.append(spark.read.parquet(_written(res, "permutation_importance")))
         finally:
             sd.release()
-        out = res if out is None else out.unionByName(res)
-    total = out.groupBy("segment").agg(F.sum(F.greatest("mean_auc_drop", F.lit(0.0))).alias("t"))
-    return out.join(total, "segment").withColumn(
-        "normalized", F.when(F.col("t") > 0, F.greatest("mean_auc_drop", F.lit(0.0)) / F.col("t")).otherwise(F.lit(0.0))
-    ).drop("t")
+    drops = reduce(DataFrame.unionByName, out)
+    gain = F.greatest("mean_auc_drop", F.lit(0.0))
+    total = F.sum(gain).over(Window.partitionBy("segment"))
+    return drops.withColumn("normalized", F.when(total > 0, gain / total).otherwise(F.lit(0.0)))
+
+
+def _written(df: DataFrame, job: str) -> str:
+    path = f"{work_dir(df.sparkSession, job)}/rows"
+    df.write.parquet(path)
+    return path
 
 
 def importance_investigation(spark: SparkSession, data_dir: str) -> DataFrame:
