@@ -92,6 +92,13 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-6, steps: int =
     return w
 
 
+def sampled_labels(labels: DataFrame, most: int = 12_000) -> DataFrame:
+    """About ``most`` rows of each label (1 and 0) of columns doc_id and label, chosen by hash,
+    so that only their texts are read and moved."""
+    chosen = [hashed_sample(labels.where(F.col("label") == v), F.xxhash64("doc_id"), most) for v in (1, 0)]
+    return chosen[0].unionByName(chosen[1])
+
+
 def fit(labelled: DataFrame, dictionary_blocks: int = 12_000, calibration_texts: int = 4000) -> QualityModel:
     """Fit the model to columns doc_id, text, label (1 good, 0 bad).
 

@@ -20,6 +20,7 @@ from vulnframe.llm import (
     toxicity,
     url_filter,
 )
+from vulnframe.llm.common import stored
 
 #: Host, path and action of the rules for crawled pages.
 PAGE_RULES = [
@@ -86,7 +87,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be of good quality; a fifth is held out of fitting."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     labels = _table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = quality_score.fit(docs.where(~_in_fold(5, 0)).join(labels, "doc_id"))
+    chosen = quality_score.sampled_labels(labels.where(~_in_fold(5, 0)))
+    model = quality_score.fit(stored(docs.join(F.broadcast(chosen), "doc_id"), "quality_score/labelled"))
     scores = quality_score.score(docs, model)
     predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
     return scores.select("doc_id", _in_fold(5, 0).alias("held_out"), "score", predicted)
