@@ -21,7 +21,7 @@ def word_count(text: Column) -> Column:
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, codec: str = "snappy") -> DataFrame:
     """``df`` written to a new folder under the shared checkpoint folder and read back.
 
     A lost executor then rereads files instead of repeating the work, several readers
@@ -33,7 +33,7 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     before = conf.get(SHUFFLE_CLEANUP, None)
     conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        df.write.parquet(path, compression=codec)
     finally:
         conf.unset(SHUFFLE_CLEANUP) if before is None else conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
