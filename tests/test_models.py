@@ -103,3 +103,10 @@ def test_permutation_importance_equals_full_scoring(rows):
             moved[:, j] = np.roll(x[:, j], -1)
             lost.append(auc(x, y) - auc(moved, y))
         assert drops.get(j, 0) == pytest.approx(np.mean(lost), abs=1e-9)
+
+
+def test_stack_combines_its_bases(rows):
+    bases = [("random_forest", FOREST | {"n_estimators": 10}), ("logistic_regression", {"C": 1.0, "penalty": "l2"})]
+    pred, weights = T.stack(bases, rows.where("fold > 0"), rows.where("fold = 0"), 6)
+    assert [b for b, _ in weights] == ["random_forest", "logistic_regression"] and pred.count() == 52
+    assert T.metrics(pred.withColumn("k", F.lit(1)), ["k"]).first()["roc_auc"] > 0.75
