@@ -2,9 +2,8 @@
 feature vectors, the stratified train/test split and the SMOTE-balanced
 training part.
 
-The reference analysis models each segment separately: the Japan-related
-segment in full and a fixed 6,000-row sample of the rest. Features are fitted
-per segment on that segment's modelling rows.
+Each segment is modelled separately: the Japan-related segment in full and a fixed
+6,000-row sample of the rest. Features are fitted on the segment's own modelling rows.
 """
 
 from __future__ import annotations
