@@ -106,6 +106,39 @@ def tfidf_terms(tokens: DataFrame, min_df: int = 1) -> DataFrame:
     )
 
 
+# Words that weigh nothing in advisories, and short ones that do.
+PLAIN_WORDS = (
+    "allow allows allowed provide provides provided input output data information system systems user users file files "
+    "could might would should this that these those were been being have does will shall must need needs uses used using"
+).split()
+SHORT_TERMS = "xss sql rce lfi rfi xxe cve cwe dos".split()
+LETTER_RUN = r"(?<![\p{L}\p{N}_])[a-z]+(?![\p{L}\p{N}_])"
+
+
+def term_counts(records: DataFrame) -> DataFrame:
+    """(document, cve_id, term, tf): how often each description holds each security phrase
+    and telling word. A document is a row, repeated rows included."""
+    text = lower_text()
+    words = F.filter(
+        F.regexp_extract_all(stripped(text), F.lit(LETTER_RUN), 0),
+        lambda w: w.isin(SHORT_TERMS) | ((F.length(w) >= 4) & ~w.isin(PLAIN_WORDS)),
+    )
+    rows = records.where(~is_blank(F.col("cve_id"))).withColumn("document", F.monotonically_increasing_id())
+    terms = rows.select("document", "cve_id", F.explode(F.concat(phrase_list(text), words)).alias("term"))
+    return terms.groupBy("document", "cve_id", "term").agg(F.count(F.lit(1)).alias("tf"))
+
+
+def tfidf_weights(counts: DataFrame, documents: int) -> DataFrame:
+    """(cve_id, term, tf, weight) from a written table of ``term_counts``, which is read twice.
+
+    weight = tf * (1 + ln((1 + n) / (1 + df))), with n ``documents`` and df those that hold the
+    term; the squared weights of a document sum to 1."""
+    held = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    raw = F.col("tf") * (1 + F.log((1.0 + documents) / (1 + F.col("df"))))
+    length = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("document")))
+    return counts.join(held, "term").withColumn("raw", raw).select("cve_id", "term", "tf", (F.col("raw") / length).alias("weight"))
+
+
 def term_lookup(importance: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Importance rows of ``tfidf_<i>`` features with the vocabulary word at index i
     ('UNKNOWN' when the index is outside the vocabulary)."""
