@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vulnframe.operators import classify as C
@@ -23,19 +23,24 @@ from vulnframe.sources import tables
 SEGMENTS = ["japan", "non_japan"]
 SAMPLE_SIZE = 6000
 SEED = 42
+#: What decides whether a row is in the sample: the columns of a classified advisory.
+SAMPLED_BY = ["cve_id", "year", "id", "segment", "in_list", "indicators", "status", "label"]
 # Rows per partition of a persisted training set (fewer partitions, fewer tiny tasks per iteration).
 ROWS_PER_PARTITION = 100_000
 
 
 def modelling_rows(spark: SparkSession, data_dir: str, sample_size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
-    """Classified distinct advisory rows: the Japan segment in full plus a fixed
-    sample of the non-Japan segment."""
+    """Classified advisory rows, repeats kept: the Japan segment in full plus the fixed sample
+    of the non-Japan segment. ``record`` tells them apart: id, hash of the row, number of the copy."""
     recs = tables.records(spark, data_dir)
-    rows = C.classify(X.model_rows(recs), tables.known_exploited(spark, data_dir), keep=["record"] + recs.columns)
+    rows = C.classify(recs, tables.known_exploited(spark, data_dir), keep=recs.columns)
     jp = rows.where(F.col("segment") == "japan")
-    nj = S.fixed_sample(rows.where(F.col("segment") == "non_japan"), sample_size, seed, hash_cols=["record"])
+    nj = S.fixed_sample(rows.where(F.col("segment") == "non_japan"), sample_size, seed, hash_cols=SAMPLED_BY)
+    row = F.concat_ws(":", "id", F.xxhash64(*recs.columns).cast("string"))
+    copy = F.row_number().over(Window.partitionBy("record").orderBy("record"))
     shared_dir(spark)  # makes sure a checkpoint folder is set
-    return jp.unionByName(nj).checkpoint()
+    keyed = jp.unionByName(nj).withColumn("record", row)
+    return keyed.withColumn("record", F.concat_ws(":", "record", copy.cast("string"))).checkpoint()
 
 
 def vectors(long: DataFrame, names: list[str]) -> DataFrame:

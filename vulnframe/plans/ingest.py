@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vulnframe.operators import extract as X
 from vulnframe.operators import ingest as G
 from vulnframe.plans.storage import latest_path, write_version
-from vulnframe.session import shared_dir, work_dir
+from vulnframe.session import fingerprint, shared_dir, work_dir
 from vulnframe.sources import tables
 from vulnframe.sources.year_folders import YEARS, advisory_documents
 
@@ -26,10 +26,13 @@ def ingest_job(spark: SparkSession, data_dir: str, root: str | None = None, rebu
     """Build (or reuse) the flat advisory table from the delivered files.
 
     When a committed flat table already exists under ``root`` it is reused unless
-    ``rebuild`` is set; a rebuild writes a new version next to the old one.
+    ``rebuild`` is set; a rebuild writes a new version next to the old one. Without a
+    ``root``, only a table of these very files is reused.
     Returns the paths of the flat table, the quarantine and the audit counts.
     """
-    root = root or f"{shared_dir(spark)}/vulnframe/tables/ingest"
+    if root is None:
+        delivered = fingerprint(spark, tables.table_path(data_dir, tables.ADVISORY_FILES))
+        root = f"{shared_dir(spark)}/vulnframe/tables/ingest/{delivered}"
     names = {"flat": f"{root}/advisories", "quarantine": f"{root}/quarantine", "audit": f"{root}/audit"}
     existing = {k: latest_path(spark, v) for k, v in names.items()}
     if not rebuild and all(existing.values()):
@@ -86,9 +89,8 @@ def read_flat(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ingest_advisory_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flat advisory table built by the ingest job in a fresh folder of this run."""
-    paths = ingest_job(spark, data_dir, root=work_dir(spark, "ingest"))
-    return read_flat(spark, paths["flat"])
+    """Flat advisory table of the delivered files; later runs read the one written first."""
+    return read_flat(spark, ingest_job(spark, data_dir)["flat"])
 
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:

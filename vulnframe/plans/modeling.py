@@ -28,7 +28,7 @@ from vulnframe.operators import sampling as S
 from vulnframe.operators.profile import rate_by_dimension
 from vulnframe.operators.records import current_records
 from vulnframe.plans.storage import latest_path, write_version
-from vulnframe.session import shared_dir, work_dir
+from vulnframe.session import fingerprint, shared_dir, work_dir
 from vulnframe.sources import tables
 
 # ---- sampling queries over classified rows ---------------------------------
@@ -70,8 +70,8 @@ def stratified_folds(spark: SparkSession, data_dir: str, seed: int = D.SEED) ->
 # ---- per-segment design, written once per input ------------------------------
 
 def _run_key(spark: SparkSession, data_dir: str) -> int:
-    n = tables.records(spark, data_dir).count()
-    return Q.stable_id(data_dir.rstrip("/"), D.SAMPLE_SIZE, D.SEED, n)
+    inputs = [tables.table_path(data_dir, t) for t in (tables.ADVISORY_RECORDS, tables.KNOWN_EXPLOITED)]
+    return Q.stable_id(fingerprint(spark, *inputs), D.SAMPLE_SIZE, D.SEED)
 
 
 def design_root(spark: SparkSession, data_dir: str) -> str:
@@ -120,14 +120,18 @@ def _auc(pred: DataFrame) -> float | None:
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per segment and label: original, synthetic and total training rows. The
-    balanced training rows (flagged synthetic or not) are the design's train table."""
-    out = None
-    for seg in _segments_present(spark, data_dir):
+    balanced training rows (flagged synthetic or not) are the design's train table. A segment
+    with one label has nothing to balance and no synthetic rows."""
+    balanced, parts = _segments_present(spark, data_dir), []
+    for seg in balanced:
         sd = load_design(spark, data_dir, seg)
-        part = sd.smote_counts.select("segment", "label", "original", "synthetic", "total")
+        parts.append(sd.smote_counts.select("segment", "label", "original", "synthetic", "total"))
         sd.release()
-        out = part if out is None else out.unionByName(part)
-    return out
+    if len(balanced) < len(D.SEGMENTS):
+        train = stratified_split(spark, data_dir).where((F.col("part") == "train") & ~F.col("segment").isin(balanced))
+        counts = train.groupBy("segment", "label").agg(F.count(F.lit(1)).alias("original"))
+        parts.append(counts.withColumns({"synthetic": F.lit(0).cast("long"), "total": F.col("original")}))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # ---- single-model searches -----------------------------------------------

@@ -7,6 +7,7 @@ local session without one gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -90,6 +91,19 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A name for the files at or below ``paths``: another one as soon as a file is added,
+    removed or written again. No file is read."""
+    found = []
+    for path in paths:
+        p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:16]
+
+
 def full_path(spark: SparkSession, path: str) -> str:
     """``path`` with its file system's scheme, as Spark writes the paths of files it reads."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
