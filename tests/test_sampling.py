@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+from vulnframe.operators import sampling as S
 from vulnframe.plans import advisories, modeling
 
 
@@ -23,8 +24,6 @@ def test_fixed_sample_size_and_repeatability(spark, data_dir):
 
 
 def test_large_sample_takes_smallest_hashes(spark):
-    from vulnframe.operators import sampling as S
-
     rows = spark.range(5000).selectExpr("cast(id as string) as record")
     sample = S.fixed_sample(rows, 3000, seed=3, hash_cols=["record"])
     smallest = rows.withColumn("u", S.uniform(3, "record")).orderBy("u").limit(3000)
@@ -56,3 +55,15 @@ def test_folds_are_balanced(spark, data_dir):
     for c in sizes.values():
         counts = [c.get(f, 0) for f in range(5)]
         assert max(counts) - min(counts) <= 1
+
+
+def test_nearest_neighbours_among_copies(spark):
+    """Equal distances are decided by id, within blocks and between them."""
+    points = [(str(i), "ab"[i % 2], [float(i % 7), float(i % 5 * 3)]) for i in range(100, 400)]
+    got = S.nearest_neighbours(spark.createDataFrame(points, "record string, group string, vec array<double>"), k=3, block=40).collect()
+    found = {(r["record"], r["nb_rank"]): (r["nb"], r["dist"]) for r in got}
+    expected = {}
+    for record, group, vec in points:
+        near = sorted((math.dist(vec, v), other) for other, g, v in points if g == group and other != record)[:3]
+        expected |= {(record, n): (other, d) for n, (d, other) in enumerate(near, 1)}
+    assert len(got) == len(found) and found == expected
