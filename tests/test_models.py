@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vulnframe.models import fitting, permutation
+from vulnframe.models import fitting, permutation, trees
 from vulnframe.models import train as T
 
 FOREST = {"n_estimators": 60, "max_depth": None, "min_samples_split": 2}
@@ -44,6 +44,19 @@ def test_one_fit_scores_every_set_as_fits_of_their_own_do(rows, model, sets):
             assert together[key] == pytest.approx(score, abs=1e-9)
 
 
+def test_deep_levels_are_weighed_in_parts(rows, monkeypatch):
+    """Splits are the same however many nodes are weighed at a time, and so little is held."""
+    code, rng = trees.find_bins(rows, 6), np.random.default_rng(3)
+    held = rng.random((2, 40, len(code.feature)))
+    total = np.add.reduceat(held, code.first, axis=2)[:, :, 0]
+    args = held, total, code, trees.Growth(5, features_per_node=2), None
+    draws, seen = rng.random((40, 6)), []
+    whole = trees._best_splits(*args, lambda some: draws[some])
+    monkeypatch.setattr(trees, "WEIGHED", 7 * len(code.feature))
+    parts = trees._best_splits(*args, lambda some: seen.append(len(draws[some])) or draws[some])
+    assert seen == [7, 7, 7, 7, 7, 5] and all(np.array_equal(a, b) for a, b in zip(whole, parts))
+
+
 def test_blocks_grow_the_trees_of_the_whole_table(rows):
     code = fitting.coder("gradient_boosting", rows, 6)
     whole, blocks = (fitting.fit("gradient_boosting", BOOSTED | {"n_estimators": 3}, rows, code, n) for n in (1000, 100))
