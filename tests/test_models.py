@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vulnframe.models import fitting, permutation, trees
+from vulnframe.models import descent, fitting, permutation, trees
 from vulnframe.models import train as T
 
 FOREST = {"n_estimators": 60, "max_depth": None, "min_samples_split": 2}
@@ -93,6 +93,21 @@ def test_step_size_changes_the_network(rows):
     assert not np.allclose(slow, fast, atol=0.01)
 
 
+def test_a_step_needs_slopes_only_where_features_are_used():
+    """The weights of features that are 0 in all rows of a step still move by their earlier slopes."""
+    rng = np.random.default_rng(5)
+    few, whole = [[rng.normal(size=(50, 7)).astype(np.float32), *np.zeros((2, 50, 7), np.float32)]] * 2
+    few, whole = [[a.copy() for a in held] for held in (few, whole)]
+    for _ in range(4):
+        used = np.flatnonzero(rng.random(50) < 0.2)
+        slope = rng.normal(size=(len(used), 7)).astype(np.float32)
+        every = np.zeros((50, 7), np.float32)
+        every[used] = slope
+        descent._move(few[0], used, slope, *few[1:], 0.01)
+        descent._move(whole[0], slice(None), every, *whole[1:], 0.01)
+    assert all(np.allclose(a, b, atol=1e-7) for a, b in zip(few, whole))
+
+
 def test_permutation_importance_equals_full_scoring(rows):
     test = rows.where("fold = 0")
     fitted = T.fit("gradient_boosting", BOOSTED, rows.where("fold > 0"), 6)
