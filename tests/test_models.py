@@ -133,6 +133,14 @@ def test_permutation_importance_equals_full_scoring(rows):
         assert drops.get(j, 0) == pytest.approx(np.mean(lost), abs=1e-9)
 
 
+def test_permutations_read_each_held_out_row_once(rows, capsys):
+    """Features that change few rows cost little: no row is repeated for every feature."""
+    fitted = T.fit("gradient_boosting", BOOSTED, rows, 6)
+    permutation.auc_drops(fitted, rows, 2).explain()
+    plan = capsys.readouterr().out
+    assert "FlatMapGroupsInArrow" in plan and "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
 def test_stack_combines_its_bases(rows):
     bases = [("random_forest", FOREST | {"n_estimators": 10}), ("logistic_regression", {"C": 1.0, "penalty": "l2"})]
     pred, weights = T.stack(bases, rows.where("fold > 0"), rows.where("fold = 0"), 6)
