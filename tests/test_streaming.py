@@ -66,6 +66,14 @@ def test_status_counts_stream_equals_classified_files(spark, data_dir, tmp_path,
     assert collect_rows(got.select("segment", "status", "records")) == collect_rows(want)
 
 
+def test_status_counts_parse_each_body_once(spark, data_dir, capsys):
+    files, kev = (spark.read.parquet(f"{data_dir}/{t}.parquet") for t in ("advisory_files", "known_exploited"))
+    counted = S.classified_deliveries(files, kev)
+    assert counted.count() == files.count()  # deliveries without an advisory are kept
+    counted.explain()
+    assert capsys.readouterr().out.count("advisory_files.parquet") == 1
+
+
 def test_list_matches_stream_equals_sql(spark, data_dir, duck, tmp_path):
     src = f"{data_dir}/known_exploited.parquet"
     landing, root = str(tmp_path / "landing"), str(tmp_path / "out")

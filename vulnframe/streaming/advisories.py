@@ -6,8 +6,8 @@
   paths it changed into a change-log table. Bad bodies go to a quarantine file
   sink as they arrive.
 * ``start_status_counts`` keeps running segment x status counts. A
-  per-path state remembers how the path's current delivery was counted, so a
-  re-delivery retracts the old contribution and adds the new one.
+  change-log table holds what each path's current delivery counts under, so a
+  re-delivery replaces the old contribution.
 * ``start_list_matches`` follows the known-exploited list and keeps, per listed
   advisory id present in the flat snapshot, the first listing date and the
   number of list rows.
@@ -20,13 +20,9 @@ order); ``files_per_batch`` bounds each micro-batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from vulnframe.functions.columns import norm_id, parse_date
@@ -140,13 +136,7 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Running segment x status counts
 
-COUNT_SCHEMA = StructType([
-    StructField("segment", StringType()),
-    StructField("status", StringType()),
-    StructField("records", LongType()),
-])
-DELTA_SCHEMA = "segment string, status string, delta long"
-PATH_STATE_SCHEMA = "modified long, body string, segment string, status string"
+COUNTED_SCHEMA = StructType([StructField(c, StringType()) for c in ("path", "segment", "status")])
 
 
 def classified_deliveries(deliveries: DataFrame, kev: DataFrame) -> DataFrame:
@@ -155,40 +145,12 @@ def classified_deliveries(deliveries: DataFrame, kev: DataFrame) -> DataFrame:
     parsed = parsed_deliveries(deliveries).select(
         "path", F.unix_micros("modified").alias("modified"), "body", "outcome", "flat.*"
     )
-    ok = parsed.where(F.col("outcome") == "ok")
-    tagged = C.classify(ok, kev, packed_urls=False, numeric_score=True, keep=["path", "modified", "body"])
-    other = parsed.where(F.col("outcome") != "ok").select(
-        "path", "modified", "body", F.lit(None).cast("string").alias("segment"), F.lit(None).cast("string").alias("status")
-    )
-    return tagged.select("path", "modified", "body", "segment", "status").unionByName(other)
-
-
-def _newest(pdf: pd.DataFrame) -> tuple[int, str, str | None, str | None]:
-    body = pdf["body"].fillna("")
-    pdf = pdf.assign(_b=body).sort_values(["modified", "_b"], kind="stable")
-    r = pdf.iloc[-1]
-    seg = None if pd.isna(r["segment"]) else r["segment"]
-    st = None if pd.isna(r["status"]) else r["status"]
-    return int(r["modified"]), r["_b"], seg, st
-
-
-def count_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """For one path: if this micro-batch brings a delivery newer than the one
-    counted so far, retract the old contribution and add the new one."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    new = _newest(pdf)
-    out = []
-    if state.exists:
-        old = state.get
-        if (old[0], old[1]) >= (new[0], new[1]):
-            return
-        if old[2] is not None:
-            out.append((old[2], old[3], -1))
-    if new[2] is not None:
-        out.append((new[2], new[3], 1))
-    state.update(new)
-    if out:
-        yield pd.DataFrame(out, columns=["segment", "status", "delta"])
+    # A delivery without an advisory gets an id that isn't blank, so that it is kept and all
+    # bodies are parsed once.
+    ok = F.col("outcome") == "ok"
+    keyed = parsed.withColumn("cve_id", F.when(ok, F.col("cve_id")).otherwise("-"))
+    tagged = C.classify(keyed, kev, packed_urls=False, numeric_score=True, keep=["path", "modified", "body", "outcome"])
+    return tagged.select("path", "modified", "body", F.when(ok, F.col("segment")).alias("segment"), F.when(ok, F.col("status")).alias("status"))
 
 
 def status_paths(root: str) -> dict[str, str]:
@@ -198,30 +160,24 @@ def status_paths(root: str) -> dict[str, str]:
 def start_status_counts(
     deliveries: DataFrame, kev: DataFrame, root: str, available_now: bool = True, interval: str = "1 minute"
 ) -> StreamingQuery:
-    """Start the running counts over a streaming DataFrame of deliveries."""
+    """Start the running counts over a streaming DataFrame of deliveries.
+
+    The state keeps one winning delivery per path, and every micro-batch upserts what the
+    paths it changed count under. A re-delivery so replaces the earlier one's contribution."""
     p = status_paths(root)
-    spark = deliveries.sparkSession
-    deltas = classified_deliveries(deliveries, kev).groupBy("path").applyInPandasWithState(
-        count_changes, DELTA_SCHEMA, PATH_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    win = F.max_by(F.struct("segment", "status"), F.struct("modified", "body"))
+    latest = classified_deliveries(deliveries, kev).groupBy("path").agg(win.alias("w")).select("path", "w.segment", "w.status")
 
-    def accumulate(batch: DataFrame, batch_id: int) -> None:
-        # Counts so far, from batches before this one, so a replayed batch adds its
-        # deltas to the same base and writes the same rows again.
-        before = changelog.read_current(spark, p["table"], ["segment", "status"], COUNT_SCHEMA, before=batch_id)
-        moved = batch.groupBy("segment", "status").agg(F.sum("delta").alias("delta"))
-        new = moved.join(before, ["segment", "status"], "left").select(
-            "segment", "status", (F.coalesce("records", F.lit(0)) + F.col("delta")).cast("long").alias("records")
-        )
-        _upsert(new, p["table"], batch_id, ["segment", "status"])
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        _upsert(batch, p["table"], batch_id, ["path"])
 
-    return _start(deltas.writeStream.outputMode("append").foreachBatch(accumulate), p["ck"], available_now, interval)
+    return _start(latest.writeStream.outputMode("update").foreachBatch(upsert), p["ck"], available_now, interval)
 
 
 def read_status_counts(spark: SparkSession, root: str) -> DataFrame:
     """Current counts; only segment-status pairs with a positive count."""
-    cur = changelog.read_current(spark, status_paths(root)["table"], ["segment", "status"], COUNT_SCHEMA)
-    return cur.where(F.col("records") > 0)
+    cur = changelog.read_current(spark, status_paths(root)["table"], ["path"], COUNTED_SCHEMA)
+    return cur.where("segment IS NOT NULL").groupBy("segment", "status").agg(F.count(F.lit(1)).alias("records"))
 
 
 # ---------------------------------------------------------------------------
