@@ -10,6 +10,7 @@ from vulnframe.plans import advisories
 from vulnframe.plans import ingest as jobs
 from vulnframe.sources import tables
 from vulnframe.sources.csv_files import read_csv, write_csv
+from vulnframe.sources.year_folders import advisory_documents
 
 DOCUMENT = '{"cveMetadata": {"cveId": "CVE-2022-1", "state": "%s"}, "containers": {"cna": {"title": "t"}}}'
 
@@ -35,6 +36,17 @@ def test_year_folders(spark, tmp_path):
     assert jobs.extract_year_folders(spark, str(tmp_path / "in"), [1980]).count() == 0
 
 
+def test_names_of_files_stay_in_the_tasks(spark, tmp_path):
+    """Neither the list of files nor a table of their names is made on the driver."""
+    for i in range(40):
+        folder = tmp_path / f"cves/2022/{i}xxx"
+        folder.mkdir(parents=True)
+        (folder / f"{i}.json").write_text(DOCUMENT % "PUBLISHED")
+    found = advisory_documents(spark, str(tmp_path))
+    assert found.inputFiles() == []
+    assert {r["path"] for r in found.collect()} == {f"cves/2022/{i}xxx/{i}.json" for i in range(40)}
+
+
 def test_only_a_single_json_object_is_a_document(spark):
     bodies = {
         '{"a": 1}': True, ' {"a": 1}\n': True, '{"containers": {"cna": {"affected": [{"versions": "n/a"}]}}}': True,
