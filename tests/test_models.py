@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vulnframe.models import descent, fitting, permutation, trees
+from vulnframe.models import blocks, descent, fitting, permutation, trees
 from vulnframe.models import train as T
 
 FOREST = {"n_estimators": 60, "max_depth": None, "min_samples_split": 2}
@@ -64,6 +64,22 @@ def test_blocks_grow_the_trees_of_the_whole_table(rows):
     assert len(blocks.trees) == 3 and np.allclose(whole.scores(values), blocks.scores(values))
 
 
+def test_grouped_nodes_grow_the_same_trees(rows, monkeypatch):
+    """Deep levels hold the histograms of few nodes at a time, whatever number of nodes they have."""
+    code, sizes = fitting.coder("random_forest", rows, 6), []
+    packed = blocks.Rows.unpacked(blocks.packed(rows, code, 1).first()["data"])
+    weight = np.ones(len(packed.label))
+
+    def grown() -> np.ndarray:
+        growth = trees.Growth(30, least_child=1, features_per_node=2)
+        return trees.grow(packed, code, -weight * packed.label, weight, growth, lambda part: sizes.append(part.size) or part)[0]
+
+    whole, most = grown(), max(sizes)
+    sizes.clear()
+    monkeypatch.setattr(trees, "WEIGHED", len(code.feature))
+    assert np.array_equal(grown(), whole) and max(sizes) <= 4 * len(code.feature) < most
+
+
 @pytest.mark.parametrize("model", T.BASE_MODELS)
 def test_models_tell_labels_apart(rows, model):
     params = T.DEFAULTS[model]
