@@ -64,6 +64,14 @@ def test_blocks_grow_the_trees_of_the_whole_table(rows):
     assert len(blocks.trees) == 3 and np.allclose(whole.scores(values), blocks.scores(values))
 
 
+def test_only_cells_are_dealt_out(rows, capsys):
+    """The task that packs a block gets no table of all values, most of which are 0."""
+    blocks.packed(rows, fitting.coder("gradient_boosting", rows, 6), 1).explain()
+    plan = capsys.readouterr().out
+    dealt = plan[: plan.index("Exchange")]
+    assert "vec" not in dealt and plan.count("MapInArrow") == 2
+
+
 def test_grouped_nodes_grow_the_same_trees(rows, monkeypatch):
     """Deep levels hold the histograms of few nodes at a time, whatever number of nodes they have."""
     code, sizes = fitting.coder("random_forest", rows, 6), []
