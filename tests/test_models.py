@@ -64,6 +64,15 @@ def test_blocks_grow_the_trees_of_the_whole_table(rows):
     assert len(blocks.trees) == 3 and np.allclose(whole.scores(values), blocks.scores(values))
 
 
+def test_blocks_score_held_out_rows_as_the_whole_table_does(rows, monkeypatch):
+    """Boosted models of several blocks need no barrier stage, so more blocks than cores will do."""
+    monkeypatch.setattr(blocks, "summed", None)
+    sets = {0: BOOSTED | {"n_estimators": 3}, 1: BOOSTED | {"n_estimators": 2}}
+    code = fitting.coder("gradient_boosting", rows, 6)
+    whole, apart = (scores(fitting.cross_validate("gradient_boosting", sets, rows, code, [3], n)) for n in (1000, 10))
+    assert len(whole) == 104 and apart == pytest.approx(whole)
+
+
 def test_only_cells_are_dealt_out(rows, capsys):
     """The task that packs a block gets no table of all values, most of which are 0."""
     blocks.packed(rows, fitting.coder("gradient_boosting", rows, 6), 1).explain()
